@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.functions import csv_line, json_codec
+from clicktally.functions.counting import action_counts
 from clicktally.operators import counts, generate, messages
 from clicktally.schema import DAY_MS, EVENT_FIELDS, TEXT_FIELDS
 from clicktally.sinks import serving_table, topic_sink
@@ -80,18 +81,21 @@ def daily_batch_upsert_runs(
 ) -> list[str]:
     """Runs the quarantining job once per log file, in file-name order.
 
-    The log is parsed once and staged partitioned by file, so each run reads
-    only its file.  Returns the file names in the order they were applied.
+    The log is parsed once and staged partitioned by file, so each run
+    reads only its file.  Bad lines and null-product count groups of every
+    file are quarantined in one pass, keeping their file name.  Returns the
+    file names in the order they were applied.
     """
     staged = _stage_parse(spark, log, "daily-parse", partition_by="source_file")
+    _bad(staged).write.mode("append").parquet(f"{quarantine_path}/lines")
+    per_file = _good(staged).filter(F.col("product").isNull()).groupBy("source_file", "product", "timestamp")
+    per_file.agg(*action_counts()).write.mode("append").parquet(f"{quarantine_path}/null_product")
     # One name per log file: bounded by the number of files, not by their size.
     files = sorted(r["source_file"] for r in staged.select("source_file").distinct().collect())
     for name in files:
-        one = staged.filter(F.col("source_file") == F.lit(name))
-        _bad(one).write.mode("append").parquet(f"{quarantine_path}/lines")
-        rows = counts.activity_by_product(_good(one))
-        rows.filter(F.col("product").isNull()).write.mode("append").parquet(f"{quarantine_path}/null_product")
-        serving_table.upsert(spark, table_path, rows.filter(F.col("product").isNotNull()))
+        one = _good(staged.filter(F.col("source_file") == F.lit(name)))
+        rows = counts.activity_by_product(one.filter(F.col("product").isNotNull()))
+        serving_table.upsert(spark, table_path, rows)
     return files
 
 

@@ -52,22 +52,35 @@ def _layout(spark: SparkSession, path: str) -> int:
     return int(spark.read.parquet(f"{path}/{LAYOUT_DIR}").first()["n_buckets"])
 
 
-def validate_keys(rows: DataFrame, key: tuple[str, ...]) -> None:
-    """Raises KeyViolation when a key column is null or a key repeats.
+def check_write(rows: DataFrame, key: tuple[str, ...], bucket: str | None = None) -> list[int]:
+    """Raises KeyViolation on a null or repeated key; returns the buckets written.
 
-    One aggregation pass: rows with a null key are counted, and keys are
-    grouped to find repeats (a shuffle on the key, partial counts first).
+    One aggregation job: rows are grouped by key (partial counts first, so
+    a hot key costs one partial row per map task), and the per-key counts,
+    null flags and bucket numbers are folded into a single result row.  The
+    bucket list is at most the table's bucket count long.
     """
-    null_key = None
+    any_null = F.lit(False)
     for k in key:
-        cond = F.col(k).isNull()
-        null_key = cond if null_key is None else (null_key | cond)
-    nulls = rows.filter(null_key).limit(1).count()
-    if nulls:
+        any_null = any_null | F.col(k).isNull()
+    per_key = rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"), *([F.min(bucket).alias("_bucket")] if bucket else [])
+    )
+    summary = per_key.agg(
+        F.max("_n").alias("max_n"),
+        F.max(any_null.cast("int")).alias("has_null"),
+        (F.collect_set("_bucket") if bucket else F.lit(None)).alias("buckets"),
+    ).first()
+    if summary["has_null"]:
         raise KeyViolation(f"write holds a null key in {key}")
-    repeats = rows.groupBy(*key).count().filter(F.col("count") > 1).limit(1).count()
-    if repeats:
+    if summary["max_n"] is not None and summary["max_n"] > 1:
         raise KeyViolation(f"write holds a repeated key in {key}")
+    return sorted(summary["buckets"] or []) if bucket else []
+
+
+def validate_keys(rows: DataFrame, key: tuple[str, ...]) -> None:
+    """Raises KeyViolation when a key column is null or a key repeats."""
+    check_write(rows, key)
 
 
 def create(
@@ -138,8 +151,7 @@ def upsert(
         f"{staging}/new"
     )
     new = spark.read.parquet(f"{staging}/new")
-    validate_keys(new, key)
-    touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
+    touched = check_write(new, key, bucket=BUCKET)
     if not touched:
         return
     old = _scan(spark, path).filter(F.col(BUCKET).isin(touched))
