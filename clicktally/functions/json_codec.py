@@ -10,8 +10,10 @@ Decoding follows a strict object mapper:
 * text fields: a JSON string gives its text (escapes decoded, untrimmed),
   null or absent gives null, an array or object is rejected.
 
-The payload is parsed once into a ``VARIANT`` (Spark's binary JSON form)
-and every check is a path lookup on it, all inside the JVM.
+Well-typed payloads, nearly all of them, are read by one strict JSON parse
+into text fields; the rest are parsed into a ``VARIANT`` (Spark's binary
+JSON form) whose exact JSON types decide the reason.  Everything runs in
+the JVM.
 """
 
 from __future__ import annotations
@@ -44,21 +46,40 @@ def _barrier(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
-_TEXT_NAMES = "|".join(sorted(TEXT_FIELDS))
-_FIELD_SHAPE = f"(?:(?:{_TEXT_NAMES}): (?:STRING|VOID)|timestamp: (?:BIGINT|STRING|VOID))"
-# Shape of a payload whose keys are all field names and whose values all
-# have an accepted JSON type; such a payload is decoded on the fast path.
-_GOOD_SHAPE = f"^OBJECT<(?:{_FIELD_SHAPE}(?:, {_FIELD_SHAPE})*)?>$"
-_EVENT_AS_TEXT = "struct<" + ", ".join(f"{n} string" for n in EVENT_FIELDS) + ">"
+_EVENT_AS_TEXT = "struct<" + ", ".join(f"`{n}`: string" for n in EVENT_FIELDS) + ">"
+# Strict reader options: no single quotes, NaN, comments or unquoted names.
+_STRICT = {
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowComments": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowNumericLeadingZeros": "false",
+}
 
 
-def _slow_path(fast: Column) -> dict[str, Column]:
-    """Per-field checks for payloads off the fast path (a few percent).
+def _wrapped(text: Column) -> Column:
+    """The payload inside ``[`` and ``]``.
 
+    JSON readers stop after the first complete value and ignore what
+    follows; inside an array, trailing text becomes a syntax error and a
+    second value a second element, so a payload is one JSON value exactly
+    when its wrapped form parses to a one-element array.
+    """
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def _slow_path(text: Column, fast: Column) -> dict[str, Column]:
+    """Exact per-field checks for payloads off the fast path (a few percent).
+
+    The payload is parsed into a ``VARIANT`` whose JSON types are exact.
     Each expression is wrapped in ``CASE WHEN NOT fast`` so that it is only
     evaluated for those payloads.
     """
-    m = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+    whole = F.try_parse_json(_wrapped(text))
+    one_value = whole.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
+    v = F.try_variant_get(whole, "$[0]", "variant")
+    m = F.try_variant_get(v, "$", "map<string,variant>")
     names = F.array(*[F.lit(n) for n in EVENT_FIELDS])
     ts_raw = F.element_at(m, F.lit("timestamp"))
     ts_kind = F.schema_of_variant(ts_raw)
@@ -73,45 +94,54 @@ def _slow_path(fast: Column) -> dict[str, Column]:
         kind = F.schema_of_variant(F.element_at(m, F.lit(name)))
         nested = nested | F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
     reason = (
-        F.when(m.isNull(), F.lit(NOT_OBJECT))
+        F.when(~one_value, F.lit(NOT_JSON))
+        .when(m.isNull(), F.lit(NOT_OBJECT))
         .when(F.size(F.array_except(F.map_keys(m), names)) > 0, F.lit(UNKNOWN_KEY))
         .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
         .when(nested, F.lit(BAD_FIELD))
     )
-    return {"_slow_reason": F.when(~fast, reason), "_slow_ts": F.when(~fast, ts)}
+    texts = {f"_slow_{n}": F.when(~fast, F.try_variant_get(m[n], "$", "string")) for n in TEXT_FIELDS}
+    return {"_slow_reason": F.when(~fast, reason), "_slow_ts": F.when(~fast, ts), **texts}
+
+
+def _fast_timestamp(raw: Column) -> Column:
+    """Payload time from the fast reader's text of ``timestamp`` (null when not plain)."""
+    return F.when(raw.isNull(), F.lit(0).cast("bigint")).when(raw.rlike(_SIGNED_DIGITS), raw.try_cast("bigint"))
 
 
 def with_parsed_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds the staged parse of each payload.
 
-    ``_v`` is the payload as a variant (null when it is not JSON), ``_fast``
-    tells whether its shape is one the fast path decodes, ``_row`` holds all
-    eight fields as text from a single struct cast, and ``_ts_kind`` is the
-    JSON type of ``timestamp`` ('' when absent).  Payloads off the fast path
-    get their reason from per-field checks.
+    Fast path, for every payload: one strict ``from_json`` of the wrapped
+    payload reads all eight fields as text, and ``json_object_keys`` lists
+    its keys.  A payload is decoded there when it is exactly one object
+    whose keys are all field names, whose ``timestamp`` is absent, null or
+    an integer, and whose text fields are not objects or arrays.  Any other
+    payload (a few percent) goes through :func:`_slow_path`, which gives the
+    exact reason or the exact decoded values.
     """
     text = F.col(value).cast("string")
-    parsed = _barrier(df, _v=F.try_parse_json(text))
-    shape = F.schema_of_variant(F.col("_v"))
-    parsed = _barrier(parsed, _shape=shape)
-    fast = F.coalesce(F.col("_shape").rlike(_GOOD_SHAPE), F.lit(False))
-    columns = {
-        "_fast": fast,
-        "_row": F.when(fast, F.try_variant_get(F.col("_v"), "$", _EVENT_AS_TEXT)),
-        "_ts_kind": F.regexp_extract(F.col("_shape"), "(?:<|, )timestamp: ([A-Z]+)", 1),
-    }
-    columns.update(_slow_path(fast))
-    return _barrier(parsed, **columns)
-
-
-def _fast_timestamp() -> Column:
-    kind = F.col("_ts_kind")
-    text = F.col("_row.timestamp")
-    return (
-        F.when((kind == "") | (kind == "VOID"), F.lit(0).cast("bigint"))
-        .when(kind == "BIGINT", text.try_cast("bigint"))
-        .when((kind == "STRING") & text.rlike(_SIGNED_DIGITS), text.try_cast("bigint"))
+    parsed = _barrier(
+        df,
+        _arr=F.from_json(_wrapped(text), f"array<{_EVENT_AS_TEXT}>", _STRICT),
+        _keys=F.json_object_keys(text),
+    )
+    row = F.when(F.size("_arr") == 1, F.col("_arr")[0])
+    names = F.array(*[F.lit(n) for n in EVENT_FIELDS])
+    plain_texts = F.lit(True)
+    for n in TEXT_FIELDS:
+        field = row[n]
+        plain_texts = plain_texts & (field.isNull() | ~(field.startswith("{") | field.startswith("[")))
+    fast = (
+        F.col(value).isNotNull()
+        & row.isNotNull()
+        & F.col("_keys").isNotNull()
+        & (F.size(F.array_except(F.col("_keys"), names)) == 0)
+        & _fast_timestamp(row["timestamp"]).isNotNull()
+        & plain_texts
     )
+    staged = _barrier(parsed, _fast=F.coalesce(fast, F.lit(False)), _row=row)
+    return _barrier(staged, **_slow_path(text, F.col("_fast")))
 
 
 def decoded_columns(value: str = "value") -> tuple[Column, Column]:
@@ -120,14 +150,14 @@ def decoded_columns(value: str = "value") -> tuple[Column, Column]:
     ``reason`` is null for a good payload, else the first failing check;
     ``event`` is the decoded event struct, null for a bad payload.
     """
-    ts = _fast_timestamp()
+    fast = F.col("_fast")
     reason = (
         F.when(F.col(value).isNull(), F.lit(NULL_VALUE))
-        .when(F.col("_v").isNull(), F.lit(NOT_JSON))
-        .when(~F.col("_fast"), F.col("_slow_reason"))
-        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
+        .when(~fast, F.col("_slow_reason"))
     )
-    event = F.struct(ts.alias("timestamp"), *[F.col(f"_row.{n}").alias(n) for n in TEXT_FIELDS])
+    ts = F.when(fast, _fast_timestamp(F.col("_row.timestamp"))).otherwise(F.col("_slow_ts"))
+    texts = [F.when(fast, F.col(f"_row.{n}")).otherwise(F.col(f"_slow_{n}")).alias(n) for n in TEXT_FIELDS]
+    event = F.struct(ts.alias("timestamp"), *texts)
     return reason, F.when(reason.isNull(), event)
 
 

@@ -29,6 +29,12 @@ CASES = [
     ('{"timestamp":1,"page":[1]}', None, "bad_field"),
     ("{bad", None, "not_json"),
     ('{"timestamp":1', None, "not_json"),
+    ('{"timestamp":1} x', None, "not_json"),
+    ('{"timestamp":1}{"product":"A"}', None, "not_json"),
+    ('{"timestamp":1},{"product":"A"}', None, "not_json"),
+    ("{'timestamp':1}", None, "not_json"),
+    ('{"timestamp":1,"product":"[Refill]"}', 1, None),
+    ('{"timestamp":"0012"}', 12, None),
     ("null", None, "not_object"),
     ("[1,2]", None, "not_object"),
     (None, None, "null_value"),
