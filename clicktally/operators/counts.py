@@ -39,12 +39,16 @@ def activity_by(events: DataFrame, column: str) -> DataFrame:
 def visitor_activity(events: DataFrame) -> DataFrame:
     """Per visitor: events, action counts and distinct non-null products.
 
-    One shuffle on visitor; the distinct count is planned by Spark as an
-    expand-and-aggregate, so a crawler with many lines is still split over
-    partial aggregates before the final merge.
+    Two aggregations instead of ``count(DISTINCT)``: first per (visitor,
+    product) with partial counts, which collapses a crawler's many lines
+    map-side, then per visitor over those pairs.
     """
-    return events.groupBy("visitor").agg(
-        event_count(), *action_counts(), F.count_distinct("product").cast("bigint").alias("distinct_products")
+    pairs = events.groupBy("visitor", "product").agg(event_count(), *action_counts())
+    names = count_names()
+    return pairs.groupBy("visitor").agg(
+        F.sum("events").cast("bigint").alias("events"),
+        *[F.sum(n).cast("bigint").alias(n) for n in names],
+        F.count("product").cast("bigint").alias("distinct_products"),
     )
 
 

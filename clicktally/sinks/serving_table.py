@@ -3,13 +3,15 @@
 A serving table holds count rows under a primary key.  Writes replace rows
 with the same key and leave all others untouched, like a key-value store's
 upsert.  The table is a Parquet folder partitioned by ``bucket =
-pmod(xxhash64(product), n_buckets)``, so
+pmod(xxhash64(product), n_buckets)`` and, for tables keyed by (product,
+timestamp), first by ``day``, the UTC day of the key's timestamp.  So
 
-* a lookup of one product reads one bucket (partition pruning);
-* an upsert rewrites only the buckets its rows fall in: it reads those
-  buckets, drops the rows whose key is written (left anti join), adds the
-  new rows, stages the result, then swaps the buckets in with a dynamic
-  partition overwrite.
+* a lookup of one product reads one bucket of each day (partition pruning);
+* an upsert rewrites only the (day, bucket) partitions its rows fall in: it
+  reads those partitions, drops the rows whose key is written (left anti
+  join), adds the new rows, stages the result, then swaps the partitions
+  in with a dynamic partition overwrite.  A daily batch touches a few days,
+  not the whole history.
 
 Every write first checks the whole batch for null and repeated keys and
 fails before the table is touched.  Writing the same rows twice leaves the
@@ -24,19 +26,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktally.schema import COUNTS_SCHEMA
+from clicktally.schema import COUNTS_SCHEMA, DAY_MS
 from clicktally.workspace import fresh_dir
 
 BUCKET = "bucket"
+DAY = "day"
 LAYOUT_DIR = "_layout"
 DEFAULT_BUCKETS = 16
+# Day-partitioned tables size their buckets so a partition holds about this many rows.
+TARGET_ROWS_PER_PARTITION = 2_000_000
+MAX_BUCKETS = 1024
+COUNT_COLUMNS = [f.name for f in COUNTS_SCHEMA.fields]
 
 
-TABLE_SCHEMA = T.StructType(COUNTS_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
+def _table_schema(by_day: bool) -> T.StructType:
+    extra = [T.StructField(DAY, T.LongType())] if by_day else []
+    return T.StructType(COUNTS_SCHEMA.fields + extra + [T.StructField(BUCKET, T.IntegerType())])
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(path)
+def _partition_columns(by_day: bool) -> list[str]:
+    return [DAY, BUCKET] if by_day else [BUCKET]
+
+
+def _layout(spark: SparkSession, path: str) -> tuple[int, bool]:
+    row = spark.read.parquet(f"{path}/{LAYOUT_DIR}").first()
+    return int(row["n_buckets"]), bool(row["by_day"])
+
+
+def _scan(spark: SparkSession, path: str, by_day: bool | None = None) -> DataFrame:
+    if by_day is None:
+        by_day = _layout(spark, path)[1]
+    return spark.read.schema(_table_schema(by_day)).parquet(path)
+
+
+def _size_buckets(rows: DataFrame) -> int:
+    day = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(DAY_MS))
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(day).alias("days")).first()
+    per_day = (stats["n"] or 0) / max(1, stats["days"] or 1)
+    return int(min(MAX_BUCKETS, max(1, -(-per_day // TARGET_ROWS_PER_PARTITION))))
+
+
+def _with_partitions(rows: DataFrame, n_buckets: int, by_day: bool) -> DataFrame:
+    placed = rows.select(*COUNT_COLUMNS)
+    if by_day:
+        placed = placed.withColumn(DAY, F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(DAY_MS)))
+    return placed.withColumn(BUCKET, bucket_of(F.col("product"), n_buckets))
+
+
+def _partition_id(by_day: bool, n_buckets: int):
+    """One number per (day, bucket) partition, for pruning by a list."""
+    if not by_day:
+        return F.col(BUCKET).cast("bigint")
+    return F.floor(F.col(DAY) / F.lit(DAY_MS)).cast("bigint") * F.lit(n_buckets) + F.col(BUCKET)
 
 
 class KeyViolation(ValueError):
@@ -48,10 +89,6 @@ def bucket_of(product, n_buckets: int):
     return F.pmod(F.xxhash64(product), F.lit(n_buckets)).cast("int")
 
 
-def _layout(spark: SparkSession, path: str) -> int:
-    return int(spark.read.parquet(f"{path}/{LAYOUT_DIR}").first()["n_buckets"])
-
-
 def check_write(rows: DataFrame, key: tuple[str, ...], bucket: str | None = None) -> list[int]:
     """Raises KeyViolation on a null or repeated key; returns the buckets written.
 
@@ -88,19 +125,32 @@ def create(
     path: str,
     rows: DataFrame,
     key: tuple[str, ...] = ("product", "timestamp"),
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
+    by_day: bool | None = None,
 ) -> None:
-    """Writes a new table at ``path`` holding ``rows`` (keys validated)."""
+    """Writes a new table at ``path`` holding ``rows`` (keys validated).
+
+    ``by_day`` (default: when the key holds ``timestamp``) partitions the
+    table by the UTC day of each row's timestamp ahead of the bucket.
+    Without ``n_buckets``, a day-partitioned table takes enough buckets for
+    about TARGET_ROWS_PER_PARTITION rows per (day, bucket), from one count
+    of its rows and days; other tables take DEFAULT_BUCKETS.
+    """
+    if by_day is None:
+        by_day = "timestamp" in key
     validate_keys(rows, key)
+    if n_buckets is None:
+        n_buckets = _size_buckets(rows) if by_day else DEFAULT_BUCKETS
     (
-        rows.withColumn(BUCKET, bucket_of(F.col("product"), n_buckets))
+        _with_partitions(rows, n_buckets, by_day)
+        .hint("rebalance", *_partition_columns(by_day))
         .write.mode("overwrite")
-        .partitionBy(BUCKET)
+        .partitionBy(*_partition_columns(by_day))
         .parquet(path)
     )
-    spark.createDataFrame([(n_buckets, list(key))], "n_buckets int, key array<string>").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{path}/{LAYOUT_DIR}")
+    spark.createDataFrame(
+        [(n_buckets, list(key), by_day)], "n_buckets int, key array<string>, by_day boolean"
+    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/{LAYOUT_DIR}")
 
 
 def create_empty(spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS, key=("product",)) -> None:
@@ -109,7 +159,7 @@ def create_empty(spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKET
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the table, count columns in their stored order."""
-    return _scan(spark, path).drop(BUCKET)
+    return _scan(spark, path).select(*COUNT_COLUMNS)
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
@@ -119,12 +169,12 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
 
 def product_history(spark: SparkSession, path: str, product: str) -> DataFrame:
     """One product's rows in ascending time order; reads only its bucket."""
-    n_buckets = _layout(spark, path)
+    n_buckets, by_day = _layout(spark, path)
     wanted = bucket_of(F.lit(product), n_buckets)
     return (
-        _scan(spark, path)
+        _scan(spark, path, by_day)
         .filter((F.col(BUCKET) == wanted) & (F.col("product") == F.lit(product)))
-        .drop(BUCKET)
+        .select(*COUNT_COLUMNS)
         .orderBy("timestamp")
     )
 
@@ -143,26 +193,27 @@ def upsert(
     ``("product",)`` so that a product never keeps an older row.
     """
     replace_by = replace_by or key
-    n_buckets = _layout(spark, path)
+    n_buckets, by_day = _layout(spark, path)
+    parts = _partition_columns(by_day)
     staging = fresh_dir(spark, "upsert")
-    columns = [f.name for f in COUNTS_SCHEMA.fields]
     # Materialise the batch once; validation and the merge both read it.
-    rows.select(*columns).withColumn(BUCKET, bucket_of(F.col("product"), n_buckets)).write.parquet(
-        f"{staging}/new"
-    )
+    placed = _with_partitions(rows, n_buckets, by_day).withColumn("_part", _partition_id(by_day, n_buckets))
+    placed.write.parquet(f"{staging}/new")
     new = spark.read.parquet(f"{staging}/new")
-    touched = check_write(new, key, bucket=BUCKET)
+    touched = check_write(new, key, bucket="_part")
     if not touched:
         return
-    old = _scan(spark, path).filter(F.col(BUCKET).isin(touched))
-    kept = old.join(new.select(BUCKET, *replace_by), [BUCKET, *replace_by], "left_anti")
-    merged = kept.unionByName(new)
-    merged.write.partitionBy(BUCKET).parquet(f"{staging}/merged")
+    old = _scan(spark, path, by_day).filter(_partition_id(by_day, n_buckets).isin(touched))
+    kept = old.join(new.select(*parts, *replace_by), [*parts, *replace_by], "left_anti")
+    merged = kept.unionByName(new.drop("_part"))
+    # Rebalance: AQE sizes the write tasks, so each partition gets few files.
+    merged.hint("rebalance", *parts).write.partitionBy(*parts).parquet(f"{staging}/merged")
     (
-        spark.read.parquet(f"{staging}/merged")
+        spark.read.schema(_table_schema(by_day))
+        .parquet(f"{staging}/merged")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(*parts)
         .parquet(path)
     )
 
