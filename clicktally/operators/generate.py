@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from clicktally.operators.numbering import dense_index
 from clicktally.schema import ACTIONS, EVENT_FIELDS
 
-# Catalogs joined by broadcast only up to this many rows; larger ones shuffle.
-BROADCAST_CATALOG_LIMIT = 5_000_000
+# Indexed tables (catalogs, resample populations, clock block bases) are
+# joined by broadcast only up to this many rows (a few tens of MB of event
+# rows); larger ones take a shuffle join.
+BROADCAST_CATALOG_LIMIT = 100_000
 
 
 def draw(seed: int, purpose: str, n: Column | int, seq: str = "seq") -> Column:
@@ -133,7 +135,8 @@ def resample(events: DataFrame, n: int | None = None, seed: int = 42) -> DataFra
     size = population.count()
     n = size if n is None else n
     if size == 0:
-        return spark.createDataFrame([], "seq bigint").join(population, F.lit(False))
+        schema = "seq bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in events.select(*EVENT_FIELDS).schema)
+        return spark.createDataFrame([], schema)
     draws = spark.range(n).withColumnRenamed("id", "seq").withColumn("_row", draw(seed, "row", size))
     return _join_indexed(draws, population, "_row", size).select("seq", *EVENT_FIELDS)
 

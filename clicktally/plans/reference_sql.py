@@ -424,6 +424,35 @@ REFERRER_CATALOG_SCAN = """SELECT CAST(row_number() OVER (ORDER BY line) - 1 AS
 FROM referrer_catalog
 """
 
+JSON_DECODE_LENIENT = f"""WITH {TOPIC_DECODE}
+SELECT topic, "partition", "offset",
+  CASE WHEN reason IS NULL THEN struct_pack("timestamp" := ts, {", ".join(f"{n} := {n}" for n in _TEXT)}) END AS event
+FROM judged
+"""
+
+PRODUCT_CATALOG_SCAN = f"""WITH t AS (
+  SELECT line, regexp_extract_all(',' || line, '(?s){_TOKEN}', 1) AS toks FROM product_catalog
+)
+SELECT CAST(row_number() OVER (ORDER BY line) - 1 AS BIGINT) AS idx,
+  {_unquote("toks[1]")} AS product,
+  {_unquote("toks[2]")} AS properties
+FROM t
+"""
+
+# The lenient scan: tokens of every non-empty line, unclosed quotes run to
+# the end, text after a closing quote stays in the field, 8 columns.
+_LENIENT = (
+    "CASE WHEN {x} IS NULL OR {x} = '' THEN NULL WHEN NOT starts_with({x}, '\"') THEN {x} "
+    "ELSE replace(regexp_extract({x}, '(?s)^\"((?:[^\"]|\"\")*)(\")?(.*)$', 1), '\"\"', '\"') "
+    "|| regexp_extract({x}, '(?s)^\"((?:[^\"]|\"\")*)(\")?(.*)$', 3) END"
+)
+CSV_ACTIVITY_SCAN = f"""WITH t AS (
+  SELECT regexp_extract_all(',' || line, '(?s){_TOKEN}', 1) AS toks FROM click_log WHERE line <> ''
+)
+SELECT {", ".join(_LENIENT.format(x=f"toks[{i + 1}]") + f" AS {n}" for i, n in enumerate(_NAMES))}
+FROM t
+"""
+
 ALL: dict[str, str] = {
     "activity_by_product": ACTIVITY_BY_PRODUCT,
     "drop_malformed_rows": DROP_MALFORMED_ROWS,
@@ -473,4 +502,7 @@ ALL: dict[str, str] = {
     "products_missing_from_catalog": PRODUCTS_MISSING_FROM_CATALOG,
     "catalog_brand_case_variants": CATALOG_BRAND_CASE_VARIANTS,
     "referrer_catalog_scan": REFERRER_CATALOG_SCAN,
+    "json_decode_lenient": JSON_DECODE_LENIENT,
+    "product_catalog_scan": PRODUCT_CATALOG_SCAN,
+    "csv_activity_scan": CSV_ACTIVITY_SCAN,
 }
