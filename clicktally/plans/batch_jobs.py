@@ -122,19 +122,28 @@ def read_log_event_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select("source_file", "event_day", *EVENT_FIELDS)
 
 
-def topic_to_event_table(spark: SparkSession, topic: DataFrame, table_path: str, quarantine_path: str) -> None:
+def topic_to_event_table(
+    spark: SparkSession,
+    topic: DataFrame,
+    table_path: str,
+    quarantine_path: str,
+    load_id: str | None = None,
+) -> None:
     """Lands good payloads as typed events partitioned by UTC day.
 
     The days a load touches are merged with their stored rows and
     de-duplicated by message position before being swapped in, so a rerun
     or an overlapping load never stores a message twice or drops one.
+    Bad payloads are written to the quarantine under ``load=<load_id>``,
+    replacing an earlier attempt of the same load.
     """
     staged_path = fresh_dir(spark, "topic-decode")
     messages.decoded(topic).write.parquet(staged_path)
     decoded = spark.read.parquet(staged_path)
-    messages.quarantine_rows(decoded).filter(F.col("reason") != json_codec.NULL_PRODUCT).write.mode("append").parquet(
-        quarantine_path
-    )
+    load_id = load_id or staged_path.rsplit("-", 1)[-1]
+    messages.quarantine_rows(decoded).filter(F.col("reason") != json_codec.NULL_PRODUCT).write.mode(
+        "overwrite"
+    ).parquet(f"{quarantine_path}/load={load_id}")
     good = decoded.filter(F.col("reason").isNull()).select(
         "topic", "partition", "offset", "append_time", *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS]
     )
@@ -161,6 +170,26 @@ def topic_to_event_table(spark: SparkSession, topic: DataFrame, table_path: str,
     )
 
 
+def start_topic_landing_job(messages_stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None):
+    """Lands a message stream into the day-partitioned event table.
+
+    Each micro-batch is loaded with :func:`topic_to_event_table` under its
+    batch id.  A micro-batch replayed after a failure merges into the same
+    days and replaces its own quarantine folder, so restarts never store a
+    message twice.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        topic_to_event_table(batch.sparkSession, batch, table_path, quarantine_path, load_id=str(batch_id))
+
+    return (
+        messages_stream.writeStream.foreachBatch(load)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "30 seconds"}))
+        .start()
+    )
+
+
 def read_topic_event_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(
         "topic", "partition", "offset", "append_time", "event_day", *EVENT_FIELDS

@@ -260,7 +260,9 @@ def repeated_payload_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.late_events(messages.counted_events(_topic(spark, data_dir)))
+    # The events feed both the first-seen table and the join: decode them once.
+    events = messages.counted_events(_topic(spark, data_dir)).checkpoint(eager=True)
+    return messages.late_events(events)
 
 
 def topic_offset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

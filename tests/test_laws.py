@@ -92,3 +92,20 @@ def test_approx_distinct_visitors_error(spark, small_dir):
     exact = {r.product: r.visitors for r in counts.distinct_visitors_by_product(events).collect()}
     for r in counts.approx_distinct_visitors_by_product(events).collect():
         assert abs(r.visitors_approx - exact[r.product]) <= max(10, 0.1 * exact[r.product])
+
+
+def test_topic_landing_stream_survives_replay_and_restart(spark, small_dir):
+    msgs = topic.read_messages(spark, os.path.join(small_dir, "topic_messages.parquet"))
+    landing, table, quarantine = (fresh_dir(spark, x) for x in ("landing", "events", "q"))
+    checkpoint = fresh_dir(spark, "ck")
+    for wave in (0, 1):
+        msgs.filter(F.col("offset") % 2 == wave).write.mode("append").parquet(landing)
+        batch_jobs.start_topic_landing_job(
+            topic.stream_messages(spark, landing), table, quarantine, checkpoint, trigger={"availableNow": True}
+        ).awaitTermination()
+    # Replaying the whole topic as one more load changes nothing.
+    batch_jobs.topic_to_event_table(spark, msgs, table, quarantine, load_id="replay")
+    landed = batch_jobs.read_topic_event_table(spark, table)
+    good = messages.good_events(msgs).count()
+    assert landed.count() == good
+    assert landed.select("topic", "partition", "offset").distinct().count() == good
