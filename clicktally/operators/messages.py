@@ -17,7 +17,7 @@ from clicktally.functions import json_codec
 from clicktally.functions.counting import action_counts
 from clicktally.operators.counts import activity_by_product
 from clicktally.schema import DAY_MS, EVENT_FIELDS, TEXT_FIELDS
-from clicktally.sources.click_log import _fail_on
+from clicktally.functions.checks import raise_when
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def strict(messages: DataFrame) -> DataFrame:
         F.lit(": "),
         F.col("reason"),
     )
-    return rows.filter(_fail_on(F.col("reason").isNotNull(), message)).select(
+    return rows.filter(raise_when(F.col("reason").isNotNull(), message)).select(
         *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS]
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.functions import csv_line
+from clicktally.functions.checks import raise_when
 from clicktally.schema import EVENT_FIELDS, LOG_LINE_SCHEMA, TEXT_FIELDS
 
 
@@ -100,11 +101,6 @@ def split_good_and_bad(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _fail_on(condition: Column, message: Column) -> Column:
-    """Filter predicate that raises ``message`` on a row meeting ``condition``."""
-    return F.when(condition, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
-
-
 def strict_events(log: DataFrame) -> DataFrame:
     """Typed events of a log that must be entirely good.
 
@@ -120,7 +116,7 @@ def strict_events(log: DataFrame) -> DataFrame:
         F.lit("): "),
         F.substring(F.col("line"), 1, 200),
     )
-    return parsed.filter(_fail_on(F.col("p.reason").isNotNull(), message)).select(*_typed_fields())
+    return parsed.filter(raise_when(F.col("p.reason").isNotNull(), message)).select(*_typed_fields())
 
 
 def scan_fields(log: DataFrame) -> DataFrame:
@@ -146,7 +142,7 @@ def typed_projection(scanned: DataFrame) -> DataFrame:
     message = F.concat(
         F.lit("event time is not a 64-bit integer: "), F.coalesce(F.col("timestamp"), F.lit("null"))
     )
-    return scanned.filter(_fail_on(ts.isNull(), message)).select(
+    return scanned.filter(raise_when(ts.isNull(), message)).select(
         ts.alias("timestamp"), *[F.col(name) for name in TEXT_FIELDS]
     )
 

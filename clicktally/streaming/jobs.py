@@ -31,7 +31,7 @@ from clicktally.operators import messages as msg
 from clicktally.schema import EVENT_FIELDS
 from clicktally.sinks import serving_table
 from clicktally.sources import click_log
-from clicktally.sources.click_log import _fail_on
+from clicktally.functions.checks import raise_when
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
@@ -70,7 +70,7 @@ def running_totals(events: DataFrame) -> DataFrame:
     return msg.first_seen_totals(events)
 
 
-def _upsert_totals(table_path: str):
+def upsert_totals_writer(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         serving_table.upsert(batch.sparkSession, table_path, batch, key=("product",))
 
@@ -106,7 +106,7 @@ def start_totals_job(
             F.lit(": "),
             problem,
         )
-        decoded = decoded.filter(_fail_on(problem.isNotNull(), message))
+        decoded = decoded.filter(raise_when(problem.isNotNull(), message))
     elif quarantine_path is not None:
         quarantine_query = (
             msg.quarantine_rows(decoded)
@@ -118,7 +118,7 @@ def start_totals_job(
     totals = running_totals(_counted(decoded))
     totals_query = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_upsert_totals(table_path))
+        .foreachBatch(upsert_totals_writer(table_path))
         .option("checkpointLocation", f"{checkpoint}/totals")
         .trigger(**trigger)
         .start()

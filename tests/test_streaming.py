@@ -80,7 +80,7 @@ def test_redelivered_batch_changes_nothing(spark):
     table = fresh_dir(spark, "table")
     serving_table.create_empty(spark, table, key=("product",), n_buckets=4)
     batch = spark.createDataFrame([("Acme", 2000, 2, 1, 1)], "product string, timestamp bigint, pageviewcount bigint, addtocartcount bigint, purchasecount bigint")
-    writer = jobs._upsert_totals(table)
+    writer = jobs.upsert_totals_writer(table)
     writer(batch, 7)
     writer(batch, 7)
     assert _table(spark, table) == [("Acme", 2000, 2, 1, 1)]
