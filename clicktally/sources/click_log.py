@@ -86,21 +86,6 @@ def bad_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def split_good_and_bad(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Good events (with source_file) and quarantine rows of one parse.
-
-    Both come from the same parsed frame; callers that write both should
-    materialise it once (for example by writing the parse) to avoid parsing
-    twice.
-    """
-    parsed = with_parse(log)
-    good = parsed.filter(F.col("p.reason").isNull()).select(*_typed_fields(("source_file",)))
-    bad = parsed.filter(F.col("p.reason").isNotNull() & (F.col("p.reason") != "empty")).select(
-        "line", "source_file", F.col("p.reason").alias("reason"), F.col("p.n_fields").alias("n_fields")
-    )
-    return good, bad
-
-
 def strict_events(log: DataFrame) -> DataFrame:
     """Typed events of a log that must be entirely good.
 
@@ -174,7 +159,6 @@ __all__ = [
     "read_log_files",
     "read_log_table",
     "scan_fields",
-    "split_good_and_bad",
     "split_rule_events",
     "strict_events",
     "typed_projection",

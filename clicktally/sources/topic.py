@@ -85,8 +85,3 @@ def from_start_offsets(messages: DataFrame, start_offsets: DataFrame) -> DataFra
         .filter(F.col("offset") >= F.col("_start_offset"))
         .select(*MESSAGE_COLUMNS)
     )
-
-
-def arrival_order() -> F.Column:
-    """Sort key of a message's arrival: broker time, then partition, then offset."""
-    return F.struct(F.col("append_time"), F.col("partition"), F.col("offset"))

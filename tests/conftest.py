@@ -52,7 +52,3 @@ def scratch(spark) -> str:
     from clicktally.workspace import fresh_dir
 
     return fresh_dir(spark, "test")
-
-
-def log_frame(spark, lines, source_file="t.csv"):
-    return spark.createDataFrame([(line, source_file) for line in lines], "line string, source_file string")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clicktally.functions import csv_line
 from clicktally.schema import EVENT_FIELDS
 from clicktally.sources import click_log
-from conftest import log_frame
+from frames import log_frame
 
 LINES = [
     "1000,Google,page_view, ,Visitor-1,Page-1,Acme,Soap",

@@ -9,7 +9,7 @@ from clicktally.functions import json_codec
 from clicktally.operators import messages
 from clicktally.schema import EVENT_FIELDS
 from clicktally.sources import click_log
-from conftest import log_frame
+from frames import log_frame
 
 # Payloads made up for the test, with the expected decoded time or reason.
 CASES = [
