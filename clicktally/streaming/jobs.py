@@ -8,10 +8,11 @@ changed, and ``foreachBatch`` upserts those totals into the serving table.
 Totals, not increments, are written, so re-delivering a micro-batch after a
 failure writes the same rows again and changes nothing.
 
-Bad payloads go to a quarantine folder through a second query on the same
-source, written by the file sink, which is exactly-once.  In strict mode a
-bad payload instead fails its micro-batch before anything is written, and
-the query stops with the error.
+In lenient mode the payloads are decoded once, by a landing query that
+writes every message (flattened, with its reason) through the exactly-once
+file sink; bad ones form the quarantine and good ones feed the totals
+query.  In strict mode a bad payload instead fails its micro-batch before
+anything is written, and the query stops with the error.
 
 Set ``spark.sql.shuffle.partitions`` before the first run of a query: the
 checkpoint fixes the number of state partitions.
@@ -19,6 +20,7 @@ checkpoint fixes the number of state partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,16 +40,25 @@ DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
 @dataclass
 class StreamRun:
-    """Handles of the queries one job started."""
+    """Handles of the queries one job started.
 
-    totals: StreamingQuery
+    ``pending`` starts the totals query once the landing query has caught
+    up; it is used with ``availableNow`` triggers, where the totals query
+    must only start after everything available has landed.
+    """
+
+    totals: StreamingQuery | None
     quarantine: StreamingQuery | None = None
+    pending: Callable[[], StreamingQuery] | None = None
 
     def wait(self) -> None:
         """Blocks until every query ends; raises the first query error."""
-        for q in (self.totals, self.quarantine):
-            if q is not None:
-                q.awaitTermination()
+        if self.quarantine is not None:
+            self.quarantine.awaitTermination()
+        if self.pending is not None:
+            self.totals, self.pending = self.pending(), None
+        if self.totals is not None:
+            self.totals.awaitTermination()
 
     def stop(self) -> None:
         for q in (self.totals, self.quarantine):
@@ -55,10 +66,6 @@ class StreamRun:
                 q.stop()
 
 
-def _decoded(messages: DataFrame) -> DataFrame:
-    return msg.decoded(messages)
-
-
 def _counted(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNull() & F.col("event.product").isNotNull()).select(
         "partition", "offset", "append_time", *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS]
@@ -71,12 +78,46 @@ def running_totals(events: DataFrame) -> DataFrame:
 
 
 def upsert_totals_writer(table_path: str):
+    """foreachBatch function upserting a micro-batch of totals by product."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         serving_table.upsert(batch.sparkSession, table_path, batch, key=("product",))
 
     return write
 
 
+LANDED_SCHEMA = (
+    "topic string, partition int, offset bigint, append_time timestamp, value binary, reason string, "
+    + ", ".join(f"{n} {'bigint' if n == 'timestamp' else 'string'}" for n in EVENT_FIELDS)
+    + ", kind string"
+)
+
+
+def _landed_rows(decoded: DataFrame) -> DataFrame:
+    """Decoded messages as flat rows: ``kind`` is 'good' for counted events, else 'bad'."""
+    reason = F.coalesce(F.col("reason"), F.when(F.col("event.product").isNull(), F.lit(json_codec.NULL_PRODUCT)))
+    return decoded.select(
+        "topic",
+        "partition",
+        "offset",
+        "append_time",
+        F.when(reason.isNotNull(), F.col("value")).alias("value"),
+        reason.alias("reason"),
+        *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS],
+        F.when(reason.isNull(), F.lit("good")).otherwise(F.lit("bad")).alias("kind"),
+    )
+
+
+def read_quarantine(spark, landing_path: str) -> DataFrame:
+    """Quarantined messages (position, value, reason) of a job's landing folder."""
+    return (
+        spark.read.schema(LANDED_SCHEMA)
+        .parquet(landing_path)
+        .filter(F.col("kind") == "bad")
+        .select("topic", "partition", "offset", "value", "reason")
+    )
+
+
 def start_totals_job(
     messages: DataFrame,
     table_path: str,
@@ -88,42 +129,63 @@ def start_totals_job(
     """Starts the running-totals job over a stream of messages.
 
     ``table_path`` must hold a serving table (``serving_table.create``).
-    In lenient mode bad payloads and null-product events are written to
-    ``quarantine_path``; in strict mode either one stops the query.
+
+    Lenient mode (``quarantine_path`` given): a landing query decodes each
+    payload once and writes every message, flattened, to
+    ``quarantine_path`` with the exactly-once file sink, partitioned by
+    ``kind``: 'bad' rows (bad payloads and null-product events, with their
+    reason) are the quarantine, 'good' rows feed a second query that keeps
+    the running totals.  The totals query reads the landing folder through
+    the file sink's commit log, so it never sees a partial batch.
+
+    Strict mode: a bad payload or a null product fails its micro-batch
+    before anything is written, and the query stops with the error.
     """
     trigger = trigger or DEFAULT_TRIGGER
-    decoded = _decoded(messages)
-    quarantine_query = None
-    if strict:
-        problem = F.coalesce(
-            F.col("reason"), F.when(F.col("event.product").isNull(), F.lit(json_codec.NULL_PRODUCT))
-        )
-        message = F.concat(
-            F.lit("bad message at partition "),
-            F.col("partition").cast("string"),
-            F.lit(" offset "),
-            F.col("offset").cast("string"),
-            F.lit(": "),
-            problem,
-        )
-        decoded = decoded.filter(raise_when(problem.isNotNull(), message))
-    elif quarantine_path is not None:
-        quarantine_query = (
-            msg.quarantine_rows(decoded)
-            .writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoint}/quarantine")
-            .trigger(**trigger)
-            .start(quarantine_path)
-        )
-    totals = running_totals(_counted(decoded))
-    totals_query = (
+    decoded = msg.decoded(messages)
+    if strict or quarantine_path is None:
+        if strict:
+            problem = F.coalesce(
+                F.col("reason"), F.when(F.col("event.product").isNull(), F.lit(json_codec.NULL_PRODUCT))
+            )
+            message = F.concat(
+                F.lit("bad message at partition "),
+                F.col("partition").cast("string"),
+                F.lit(" offset "),
+                F.col("offset").cast("string"),
+                F.lit(": "),
+                problem,
+            )
+            decoded = decoded.filter(raise_when(problem.isNotNull(), message))
+        return StreamRun(_start_totals(running_totals(_counted(decoded)), table_path, checkpoint, trigger))
+    spark = messages.sparkSession
+    landing_query = (
+        _landed_rows(decoded)
+        .writeStream.format("parquet")
+        .partitionBy("kind")
+        .option("checkpointLocation", f"{checkpoint}/landing")
+        .trigger(**trigger)
+        .start(quarantine_path)
+    )
+
+    def start_totals() -> StreamingQuery:
+        landed = spark.readStream.schema(LANDED_SCHEMA).parquet(quarantine_path).filter(F.col("kind") == "good")
+        events = landed.select("partition", "offset", "append_time", *EVENT_FIELDS)
+        return _start_totals(running_totals(events), table_path, checkpoint, trigger)
+
+    if trigger.get("availableNow") or trigger.get("once"):
+        return StreamRun(None, landing_query, pending=start_totals)
+    return StreamRun(start_totals(), landing_query)
+
+
+def _start_totals(totals: DataFrame, table_path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    return (
         totals.writeStream.outputMode("update")
         .foreachBatch(upsert_totals_writer(table_path))
         .option("checkpointLocation", f"{checkpoint}/totals")
         .trigger(**trigger)
         .start()
     )
-    return StreamRun(totals_query, quarantine_query)
 
 
 def microbatch_counts(events: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -40,8 +40,9 @@ def _land(spark, landing, batch_rows):
 
 
 def _run(spark, landing, table, checkpoint):
+    # A restart keeps its checkpoint and its landing folder together.
     run = jobs.start_totals_job(
-        topic.stream_messages(spark, landing), table, checkpoint, fresh_dir(spark, "q"), trigger={"availableNow": True}
+        topic.stream_messages(spark, landing), table, checkpoint, f"{checkpoint}-landed", trigger={"availableNow": True}
     )
     run.wait()
 
@@ -84,3 +85,18 @@ def test_redelivered_batch_changes_nothing(spark):
     writer(batch, 7)
     writer(batch, 7)
     assert _table(spark, table) == [("Acme", 2000, 2, 1, 1)]
+
+
+def test_landed_quarantine_equals_message_quarantine(spark, small_dir):
+    from collections import Counter
+
+    from clicktally.plans import queries
+
+    table, checkpoint = fresh_dir(spark, "table"), fresh_dir(spark, "ck")
+    serving_table.create_empty(spark, table, key=("product",), n_buckets=4)
+    landed = f"{checkpoint}-landed"
+    source = topic.stream_messages(spark, f"{small_dir}/topic_messages.parque[t]")
+    jobs.start_totals_job(source, table, checkpoint, landed, trigger={"availableNow": True}).wait()
+    got = Counter(map(tuple, jobs.read_quarantine(spark, landed).collect()))
+    want = Counter(map(tuple, queries.message_quarantine(spark, small_dir).collect()))
+    assert got == want
