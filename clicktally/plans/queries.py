@@ -315,7 +315,7 @@ def log_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lenient_job(spark: SparkSession, source: DataFrame, table: str) -> None:
     run = jobs.start_totals_job(
-        source, table, fresh_dir(spark, "checkpoint"), fresh_dir(spark, "quarantine"), trigger=AVAILABLE_NOW
+        source, table, fresh_dir(spark, "checkpoint"), fresh_dir(spark, "landing"), trigger=AVAILABLE_NOW
     )
     run.wait()
 

@@ -122,7 +122,7 @@ def start_totals_job(
     messages: DataFrame,
     table_path: str,
     checkpoint: str,
-    quarantine_path: str | None = None,
+    landing_path: str | None = None,
     strict: bool = False,
     trigger: dict | None = None,
 ) -> StreamRun:
@@ -130,10 +130,9 @@ def start_totals_job(
 
     ``table_path`` must hold a serving table (``serving_table.create``).
 
-    Lenient mode (``quarantine_path`` given): a landing query decodes each
-    payload once and writes every message, flattened, to
-    ``quarantine_path`` with the exactly-once file sink, partitioned by
-    ``kind``: 'bad' rows (bad payloads and null-product events, with their
+    Lenient mode (``landing_path`` given): a landing query decodes each
+    payload once and writes every message, flattened, to ``landing_path``
+    with the exactly-once file sink, partitioned by ``kind``: 'bad' rows (bad payloads and null-product events, with their
     reason) are the quarantine, 'good' rows feed a second query that keeps
     the running totals.  The totals query reads the landing folder through
     the file sink's commit log, so it never sees a partial batch.
@@ -143,7 +142,7 @@ def start_totals_job(
     """
     trigger = trigger or DEFAULT_TRIGGER
     decoded = msg.decoded(messages)
-    if strict or quarantine_path is None:
+    if strict or landing_path is None:
         if strict:
             problem = F.coalesce(
                 F.col("reason"), F.when(F.col("event.product").isNull(), F.lit(json_codec.NULL_PRODUCT))
@@ -165,11 +164,11 @@ def start_totals_job(
         .partitionBy("kind")
         .option("checkpointLocation", f"{checkpoint}/landing")
         .trigger(**trigger)
-        .start(quarantine_path)
+        .start(landing_path)
     )
 
     def start_totals() -> StreamingQuery:
-        landed = spark.readStream.schema(LANDED_SCHEMA).parquet(quarantine_path).filter(F.col("kind") == "good")
+        landed = spark.readStream.schema(LANDED_SCHEMA).parquet(landing_path).filter(F.col("kind") == "good")
         events = landed.select("partition", "offset", "append_time", *EVENT_FIELDS)
         return _start_totals(running_totals(events), table_path, checkpoint, trigger)
 
