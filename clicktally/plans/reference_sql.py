@@ -251,7 +251,7 @@ decoded AS (
          WHEN t_ts = 'VARCHAR' AND regexp_full_match(s_ts, '-?[0-9]+') THEN TRY_CAST(s_ts AS BIGINT) END AS ts
   FROM fields
 ),
-judged AS (
+classified AS (
   SELECT *,
     CASE WHEN "value" IS NULL THEN 'null_value' WHEN NOT is_json THEN 'not_json'
          WHEN NOT is_obj THEN 'not_object' WHEN NOT keys_ok THEN 'unknown_key'
@@ -260,7 +260,7 @@ judged AS (
 ),
 topic_good AS (
   SELECT topic, "partition", "offset", append_time, ts AS "timestamp", {", ".join(_TEXT)}
-  FROM judged WHERE reason IS NULL
+  FROM classified WHERE reason IS NULL
 )"""
 
 ACTIVITY_BY_PRODUCT_FROM_MESSAGES = f"""WITH {TOPIC_DECODE}
@@ -270,7 +270,7 @@ SELECT product, "timestamp", {_COUNTS} FROM topic_good GROUP BY product, "timest
 MESSAGE_QUARANTINE = f"""WITH {TOPIC_DECODE}
 SELECT topic, "partition", "offset", "value",
   COALESCE(reason, CASE WHEN product IS NULL THEN 'null_product' END) AS reason
-FROM judged WHERE reason IS NOT NULL OR product IS NULL
+FROM classified WHERE reason IS NOT NULL OR product IS NULL
 """
 
 # First-seen payload time per product by (broker time, partition, offset).
@@ -427,7 +427,7 @@ FROM referrer_catalog
 JSON_DECODE_LENIENT = f"""WITH {TOPIC_DECODE}
 SELECT topic, "partition", "offset",
   CASE WHEN reason IS NULL THEN struct_pack("timestamp" := ts, {", ".join(f"{n} := {n}" for n in _TEXT)}) END AS event
-FROM judged
+FROM classified
 """
 
 PRODUCT_CATALOG_SCAN = f"""WITH t AS (
