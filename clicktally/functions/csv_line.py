@@ -23,15 +23,19 @@ from pyspark.sql import functions as F
 from clicktally.schema import EVENT_FIELDS
 
 # One field per match; group 1 is the raw token without its leading comma.
-TOKEN_PATTERN = r'(?s),("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)'
+# Quoted text is written as ``[^"]*(?:""[^"]*)*`` (the unrolled form of
+# "non-quotes or doubled quotes"): Java's engine loops over a character
+# class without recursing, so very long quoted fields cannot exhaust the
+# stack.
+TOKEN_PATTERN = r'(?s),("[^"]*(?:""[^"]*)*(?:"[^,]*)?|[^,]*)'
 # A quoted token: inner text, closing quote (if any), text after the close.
-QUOTED_PATTERN = r'(?s)^"((?:[^"]|"")*)(")?(.*)$'
+QUOTED_PATTERN = r'(?s)^"([^"]*(?:""[^"]*)*)(")?(.*)$'
 # A whole line whose quoted fields all close right before a comma or the end.
 WELL_FORMED_PATTERN = (
-    r'(?s)^(?:"(?:[^"]|"")*"|[^",][^,]*|)(?:,(?:"(?:[^"]|"")*"|[^",][^,]*|))*\z'
+    r'(?s)^(?:"[^"]*(?:""[^"]*)*"|[^",][^,]*|)(?:,(?:"[^"]*(?:""[^"]*)*"|[^",][^,]*|))*\z'
 )
 # A quoted token that closes its quote at its very end.
-CLOSED_QUOTED_PATTERN = r'(?s)^"(?:[^"]|"")*"\z'
+CLOSED_QUOTED_PATTERN = r'(?s)^"[^"]*(?:""[^"]*)*"\z'
 # A base-10 integer as the log writes it: optional sign, digits, no spaces.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 

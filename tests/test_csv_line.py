@@ -115,3 +115,13 @@ def test_format_then_parse_round_trip(spark, fields, ts):
     back = click_log.good_events(log_frame(spark, [line])).collect()
     assert len(back) == 1
     assert list(back[0]) == row
+
+
+def test_very_long_fields_parse(spark):
+    # Made-up lines with 100,000-character fields, one closed and one left open.
+    long_field = '"' + ("x" * 2000 + '""') * 50 + '"'
+    lines = ["1,R,page_view, ,V,P,A," + long_field, '1,R,page_view, ,V,P,A,"' + "y" * 100_000]
+    good = click_log.good_events(log_frame(spark, lines)).collect()
+    assert len(good) == 1 and len(good[0].properties) == 100_050
+    bad = click_log.bad_lines(log_frame(spark, lines)).collect()
+    assert [(r.reason, r.n_fields) for r in bad] == [("quoting", 8)]
