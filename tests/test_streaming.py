@@ -100,3 +100,56 @@ def test_landed_quarantine_equals_message_quarantine(spark, small_dir):
     got = Counter(map(tuple, jobs.read_quarantine(spark, landed).collect()))
     want = Counter(map(tuple, queries.message_quarantine(spark, small_dir).collect()))
     assert got == want
+
+
+def test_microbatch_counts_have_no_memory(spark):
+    landing, out, checkpoint = (fresh_dir(spark, x) for x in ("landing", "out", "ck"))
+    expected = {
+        0: [("Acme", 2000, 1, 1, 0), ("Bolt", 2500, 1, 0, 0)],
+        1: [("Acme", 1000, 0, 0, 1), ("Cora", 3000, 0, 0, 0)],
+        2: [("Acme", 2000, 1, 0, 0)],
+    }
+    from clicktally.operators import messages
+
+    for batch in range(3):
+        _land(spark, landing, [m for m in MESSAGES if m[0] == batch])
+        events = messages.good_events(topic.stream_messages(spark, landing))
+        jobs.microbatch_counts(events, out, checkpoint, trigger={"availableNow": True}).awaitTermination()
+    got = {}
+    for r in spark.read.parquet(out).collect():
+        got.setdefault(r.batch_id, []).append((r.product, r.timestamp, r.pageviewcount, r.addtocartcount, r.purchasecount))
+    assert {k: sorted(v) for k, v in got.items()} == expected
+
+
+def test_resample_stream_emits_population_rows(spark):
+    import time
+
+    from clicktally.operators import generate
+    from clicktally.schema import EVENT_SCHEMA
+
+    population = spark.createDataFrame(
+        [(i, "R", "page_view", " ", f"V{i}", "P", f"A{i % 3}", None) for i in range(20)], EVENT_SCHEMA
+    )
+    out, checkpoint = fresh_dir(spark, "out"), fresh_dir(spark, "ck")
+    q = (
+        generate.resample_stream(population, rows_per_second=10, seed=5)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime="1 second")
+        .start(out)
+    )
+    deadline = time.time() + 60
+    rows = []
+    while time.time() < deadline:
+        time.sleep(1)
+        try:
+            rows = spark.read.schema("seq bigint, timestamp bigint, referrer string, action string, previewspage string, visitor string, page string, product string, properties string").parquet(out).collect()
+        except Exception:
+            rows = []
+        if len(rows) >= 10:
+            break
+    q.stop()
+    assert len(rows) >= 10
+    pop = {tuple(r)[1:] for r in population.collect()}
+    assert all(tuple(r)[2:] in pop for r in rows)
+    assert len({r.seq for r in rows}) == len(rows)
