@@ -34,7 +34,8 @@ def batch_job_strict(spark: SparkSession, log: DataFrame, table_path: str) -> No
 def _stage_parse(spark: SparkSession, log: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     path = fresh_dir(spark, label)
     parsed = click_log.with_parse(log).select(
-        "line",
+        # The raw line is kept only where the quarantine needs it.
+        F.when(F.col("p.reason").isNotNull(), F.col("line")).alias("line"),
         "source_file",
         F.col("p.reason").alias("reason"),
         F.col("p.n_fields").alias("n_fields"),
@@ -138,7 +139,7 @@ def topic_to_event_table(
     replacing an earlier attempt of the same load.
     """
     staged_path = fresh_dir(spark, "topic-decode")
-    messages.decoded(topic).write.parquet(staged_path)
+    without_good_values(messages.decoded(topic)).write.parquet(staged_path)
     decoded = spark.read.parquet(staged_path)
     load_id = load_id or staged_path.rsplit("-", 1)[-1]
     messages.quarantine_rows(decoded).filter(F.col("reason") != json_codec.NULL_PRODUCT).write.mode(
@@ -196,6 +197,12 @@ def read_topic_event_table(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+def without_good_values(decoded: DataFrame) -> DataFrame:
+    """Decoded messages with the raw payload kept only for rows the quarantine needs."""
+    needed = F.col("reason").isNotNull() | F.col("event.product").isNull()
+    return decoded.withColumn("value", F.when(needed, F.col("value")))
+
+
 def write_log(events: DataFrame, path: str, skip_if_exists: bool = False) -> None:
     """Writes events as a headerless UTF-8 CSV log, replacing an existing one.
 

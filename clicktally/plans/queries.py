@@ -284,7 +284,7 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table_batch_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds the stream serving table from the whole topic, replacing it."""
     decoded_path = fresh_dir(spark, "rebuild-decode")
-    messages.decoded(_topic(spark, data_dir)).write.parquet(decoded_path)
+    batch_jobs.without_good_values(messages.decoded(_topic(spark, data_dir))).write.parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
     messages.quarantine_rows(decoded).write.parquet(fresh_dir(spark, "rebuild-quarantine"))
     counted = decoded.filter(F.col("reason").isNull() & F.col("event.product").isNotNull()).select(
