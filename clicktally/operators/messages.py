@@ -85,6 +85,22 @@ def quarantine_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_by_hour(messages: DataFrame) -> DataFrame:
+    """Messages the stream cannot count, per UTC hour of broker append time and reason.
+
+    For alerting on producer breakage: a plain partial aggregation over
+    (hour, reason), a handful of groups per hour.
+    """
+    rows = decoded(messages)
+    reason = F.coalesce(F.col("reason"), F.when(F.col("event.product").isNull(), F.lit(json_codec.NULL_PRODUCT)))
+    return (
+        rows.select(F.date_trunc("hour", F.col("append_time")).alias("hour"), reason.alias("reason"))
+        .filter(F.col("reason").isNotNull())
+        .groupBy("hour", "reason")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n_messages"))
+    )
+
+
 def value_text(messages: DataFrame) -> DataFrame:
     """Each message's payload as UTF-8 text, with its position and broker time."""
     return messages.select(

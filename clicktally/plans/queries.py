@@ -255,6 +255,10 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.quarantine(_topic(spark, data_dir))
 
 
+def quarantine_reasons_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.quarantine_by_hour(_topic(spark, data_dir))
+
+
 def repeated_payload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.repeated_payloads(_topic(spark, data_dir))
 
@@ -304,6 +308,15 @@ def topic_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_jobs.read_topic_event_table(spark, table)
 
 
+def topic_to_event_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the topic as a stream into the day-partitioned event table."""
+    table = fresh_dir(spark, "topic-events")
+    batch_jobs.start_topic_landing_job(
+        _topic_stream(spark, data_dir), table, fresh_dir(spark, "quarantine"), fresh_dir(spark, "checkpoint"), AVAILABLE_NOW
+    ).awaitTermination()
+    return batch_jobs.read_topic_event_table(spark, table)
+
+
 def log_to_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = fresh_dir(spark, "log-events")
     batch_jobs.log_to_event_table(spark, _log(spark, data_dir), table, fresh_dir(spark, "quarantine"))

@@ -273,6 +273,15 @@ SELECT topic, "partition", "offset", "value",
 FROM classified WHERE reason IS NOT NULL OR product IS NULL
 """
 
+QUARANTINE_REASONS_BY_HOUR = f"""WITH {TOPIC_DECODE},
+q AS (
+  SELECT date_trunc('hour', append_time) AS hour,
+    COALESCE(reason, CASE WHEN product IS NULL THEN 'null_product' END) AS reason
+  FROM classified
+)
+SELECT hour, reason, CAST(COUNT(*) AS BIGINT) AS n_messages FROM q WHERE reason IS NOT NULL GROUP BY hour, reason
+"""
+
 # First-seen payload time per product by (broker time, partition, offset).
 _FIRST_SEEN = """first_seen AS (
   SELECT product, "timestamp" AS first_ts FROM counted
@@ -505,4 +514,6 @@ ALL: dict[str, str] = {
     "json_decode_lenient": JSON_DECODE_LENIENT,
     "product_catalog_scan": PRODUCT_CATALOG_SCAN,
     "csv_activity_scan": CSV_ACTIVITY_SCAN,
+    "quarantine_reasons_by_hour": QUARANTINE_REASONS_BY_HOUR,
+    "topic_to_event_table_stream": TOPIC_TO_EVENT_TABLE,
 }
