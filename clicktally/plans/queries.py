@@ -26,7 +26,7 @@ from clicktally.schema import COUNTS_SCHEMA, EVENT_FIELDS
 from clicktally.sinks import serving_table
 from clicktally.sources import catalogs, click_log, tables, topic
 from clicktally.streaming import jobs
-from clicktally.workspace import fresh_dir
+from clicktally.workspace import fresh_dir, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -265,6 +265,7 @@ def repeated_payload_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # The events feed both the first-seen table and the join: decode them once.
+    shared_dir(spark)
     events = messages.counted_events(_topic(spark, data_dir)).checkpoint(eager=True)
     return messages.late_events(events)
 
