@@ -11,7 +11,7 @@ Decoding follows a strict object mapper:
   null or absent gives null, an array or object is rejected.
 
 Well-typed payloads, nearly all of them, are read by one strict JSON parse
-into text fields; the rest are parsed into a ``VARIANT`` (Spark's binary
+into a map of key to text; the rest are parsed into a ``VARIANT`` (Spark's binary
 JSON form) whose exact JSON types decide the reason.  Everything runs in
 the JVM.
 """
@@ -46,7 +46,6 @@ def _barrier(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
-_EVENT_AS_TEXT = "struct<" + ", ".join(f"`{n}`: string" for n in EVENT_FIELDS) + ">"
 # Strict reader options: no single quotes, NaN, comments or unquoted names.
 _STRICT = {
     "mode": "PERMISSIVE",
@@ -113,31 +112,28 @@ def with_parsed_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds the staged parse of each payload.
 
     Fast path, for every payload: one strict ``from_json`` of the wrapped
-    payload reads all eight fields as text, and ``json_object_keys`` lists
-    its keys.  A payload is decoded there when it is exactly one object
+    payload into a map gives every key and each value as text (an object
+    or array value as its JSON text).  A payload is decoded there when it is exactly one object
     whose keys are all field names, whose ``timestamp`` is absent, null or
     an integer, and whose text fields are not objects or arrays.  Any other
     payload (a few percent) goes through :func:`_slow_path`, which gives the
     exact reason or the exact decoded values.
     """
     text = F.col(value).cast("string")
-    parsed = _barrier(
-        df,
-        _arr=F.from_json(_wrapped(text), f"array<{_EVENT_AS_TEXT}>", _STRICT),
-        _keys=F.json_object_keys(text),
-    )
-    row = F.when(F.size("_arr") == 1, F.col("_arr")[0])
+    parsed = _barrier(df, _arr=F.from_json(_wrapped(text), "array<map<string,string>>", _STRICT))
+    parsed = _barrier(parsed, _pairs=F.when(F.size("_arr") == 1, F.col("_arr")[0]))
+    pairs = F.col("_pairs")
     names = F.array(*[F.lit(n) for n in EVENT_FIELDS])
+    row = F.struct(*[F.element_at(pairs, F.lit(n)).alias(n) for n in EVENT_FIELDS])
     plain_texts = F.lit(True)
     for n in TEXT_FIELDS:
-        field = row[n]
+        field = F.element_at(pairs, F.lit(n))
         plain_texts = plain_texts & (field.isNull() | ~(field.startswith("{") | field.startswith("[")))
     fast = (
         F.col(value).isNotNull()
-        & row.isNotNull()
-        & F.col("_keys").isNotNull()
-        & (F.size(F.array_except(F.col("_keys"), names)) == 0)
-        & _fast_timestamp(row["timestamp"]).isNotNull()
+        & pairs.isNotNull()
+        & (F.size(F.array_except(F.map_keys(pairs), names)) == 0)
+        & _fast_timestamp(F.element_at(pairs, F.lit("timestamp"))).isNotNull()
         & plain_texts
     )
     staged = _barrier(parsed, _fast=F.coalesce(fast, F.lit(False)), _row=row)
