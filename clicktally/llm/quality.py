@@ -18,7 +18,8 @@ is judged by.
 Defined cases: a null text is judged as an empty one; null hosts and paths
 are sites like others; without labelled documents of both sorts, the text
 gives no evidence and every score is 0.5.  A label repeated for a document
-counts once, the worst of them.
+counts once, the worst of them; one that leaves open whether the document is
+fit does not count.
 """
 
 from __future__ import annotations
@@ -77,8 +78,8 @@ def features(text: str | None) -> set[bytes]:
 
 def sampled_features(documents: DataFrame, labels: DataFrame, most: int = LABELLED) -> list[tuple[bool, np.ndarray]]:
     """(fit, hashes of its features) for a bounded sample of the labelled documents, drawn by doc_id."""
-    fit = (F.min(F.coalesce("quality", F.lit(0))) == 1) & (F.max(F.coalesce("toxic", F.lit(0))) == 0)
-    known = labels.where("doc_id is not null").groupBy("doc_id").agg(fit.alias("fit"))
+    fit = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    known = labels.select("doc_id", fit.alias("fit")).where("doc_id is not null and fit is not null").groupBy("doc_id").agg(F.min("fit").alias("fit"))
     share = min(1.0, most / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     hashed = text_column(lambda: lambda texts: [[crc32(f) for f in sorted(features(t))] for t in texts], "array<bigint>", pa.list_(pa.int64()))
