@@ -19,8 +19,8 @@ neighbourhood with another and returns one row per class.
 
 Defined cases: texts with fewer than five words, or null, have no shingles;
 they are in a group of their own, or with the texts whose words are equal
-where there are any words.  Rows that repeat a doc_id are one document and
-stay or go together.
+where there are any words.  Rows with the same doc_id and different texts are
+judged separately.  Rows without a doc_id come after all others in a group.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from clicktally.llm.columns import text_column
 from clicktally.llm.components import components
+from clicktally.llm.sizes import small_side
 from clicktally.workspace import shared_dir
 
 SHINGLE = 5
@@ -42,8 +43,10 @@ THRESHOLD = 0.8
 HASHES, BAND = 80, 4
 STEP = 16
 TOLERANCE = 1e-4
-#: Classes that one task compares with as many others.
-BLOCK = 1_000
+#: Classes that one task compares with as many others, by signature and by text.
+SIGNATURES, TEXTS = 4_000, 1_000
+#: Signatures compared at once with a whole block, which bounds the pairs in memory.
+TILE = 250
 
 _rng = np.random.default_rng(2024)
 FACTORS = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -125,12 +128,12 @@ def survivors(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return i, j
 
 
-def _blocks(frame: DataFrame, key: str) -> DataFrame:
-    """Members of each key's group in blocks: every pair of blocks of a key is one group (key, a, b).
+def _blocks(frame: DataFrame, key: str, most: int) -> DataFrame:
+    """Members of each key's group in blocks of about ``most``: every pair of blocks of a key is one group (key, a, b).
 
     A row carries its own block in ``block``.  Groups of one member are left out.
     """
-    sizes = frame.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key, F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    sizes = frame.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key, F.ceil(F.col("n") / most).alias("blocks"))
     own = frame.join(sizes, key).withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")))
     pairs = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     return own.select("*", pairs.alias("other")).withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")}).drop("blocks", "other")
@@ -164,7 +167,7 @@ def _smallest(classes: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """doc_id, set_key (equal for equal shingle sets), signature (null without shingles)."""
+    """doc_id, text_hash, set_key (equal for equal shingle sets), signature (null without shingles)."""
     kind = pa.struct([("set_key", pa.binary()), ("signature", pa.binary())])
 
     def each(texts: list) -> list:
@@ -178,23 +181,36 @@ def sketches(documents: DataFrame) -> DataFrame:
         return out
 
     sketch = text_column(lambda: each, "struct<set_key: binary, signature: binary>", kind)
-    return documents.select("doc_id", sketch(F.col("text")).alias("s")).select("doc_id", "s.*")
+    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch(F.col("text")).alias("s")).select("doc_id", "text_hash", "s.*")
 
 
 def candidate_links(classes: DataFrame) -> DataFrame:
-    """Links between classes (class, signature) that the incremental comparison keeps: low, high."""
-    bands = [F.struct(F.lit(i).alias("band"), F.substring("signature", 1 + 4 * BAND * i, 4 * BAND).alias("value")) for i in range(HASHES // BAND)]
-    banded = classes.select("class", "signature", F.explode(F.array(*bands)).alias("bucket"))
+    """Links between classes (class, signature) that the incremental comparison keeps: low, high.
+
+    Buckets are found on their keys alone; signatures travel only to buckets that classes share.
+    """
+    bands = [F.xxhash64(F.lit(i), F.substring("signature", 1 + 4 * BAND * i, 4 * BAND)) for i in range(HASHES // BAND)]
+    shared = _blocks(classes.select("class", F.explode(F.array(*bands)).alias("bucket")), "bucket", SIGNATURES)
 
     def compare(table: pa.Table) -> pa.Table:
         left, right = _sides(table)
         signatures, ids = _signatures(table), table["class"].to_numpy()
-        i, j = survivors(signatures[left], signatures[right])
-        low = _smallest(ids, left[i], right[j])
+        others = signatures[right]
+        ends = []
+        for at in range(0, len(left), TILE):
+            i, j = survivors(signatures[left[at : at + TILE]], others)
+            low = _smallest(ids, left[at + i], right[j])
+            high = np.flatnonzero(low < ids)
+            ends.append((low[high], ids[high]))
+        # The tiles' links are between ids; the smallest id stands for each part of the block.
+        low, high = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (zip(*ends) if ends else ((), ())))
+        order = np.argsort(ids, kind="stable")
+        low = _smallest(ids, order[np.searchsorted(ids, low, sorter=order)], order[np.searchsorted(ids, high, sorter=order)])
         linked = low < ids
         return pa.table({"low": low[linked], "high": ids[linked]})
 
-    return _blocks(banded, "bucket").groupBy("bucket", "a", "b").applyInArrow(compare, "low long, high long").distinct()
+    compared = shared.join(classes.select("class", "signature"), "class")
+    return compared.groupBy("bucket", "a", "b").applyInArrow(compare, "low long, high long").distinct()
 
 
 def exact_links(members: DataFrame) -> DataFrame:
@@ -225,39 +241,77 @@ def exact_links(members: DataFrame) -> DataFrame:
         found = links > 0
         return pa.table({"class": ids[found], "low": _smallest(ids, i, j)[found], "links": links[found].astype(np.int64)})
 
-    return _blocks(members, "neighbourhood").groupBy("neighbourhood", "a", "b").applyInArrow(verify, "class long, low long, links long")
+    return _blocks(members, "neighbourhood", TEXTS).groupBy("neighbourhood", "a", "b").applyInArrow(verify, "class long, low long, links long")
 
 
-def groups(documents: DataFrame) -> DataFrame:
-    """One row per document: doc_id, class_id, n_links.
+def grouped(documents: DataFrame) -> DataFrame:
+    """One row per document: doc_id, text_hash, head, n_links.
 
-    ``class_id`` is the smallest doc_id of the group that verified links
-    join, ``n_links`` the number of other documents at least 0.8 similar.
+    ``head`` is the document that stands for the group which verified links
+    join: a struct of ``late`` (no id), ``doc_id`` and ``text_hash``, the
+    smallest of its kind.
     """
     shared_dir(documents.sparkSession)
     sketched = sketches(documents).checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "text_hash")
     classes = (
         sketched.where("set_key is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("class"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
+        .agg(F.min(row).alias("row"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
+        .withColumn("class", F.xxhash64("set_key"))
+        .checkpoint()
+    )
+    near = components(candidate_links(classes.where("signature is not null")))
+    members = (
+        near.join(classes, near["id"] == classes["class"])
+        .select(F.col("component").alias("neighbourhood"), "class", "copies", "signature", F.col("row.doc_id").alias("at_id"), F.col("row.text_hash").alias("at_hash"))
         .checkpoint()
     )
-    compared = classes.where("signature is not null and class is not null").select("class", "copies", "signature")
-    near = components(candidate_links(compared))
-    members = near.join(compared, near["id"] == compared["class"]).select(F.col("component").alias("neighbourhood"), "class", "copies", "signature")
-    texts = documents.select(F.col("doc_id").alias("class"), "text")
-    verified = exact_links(members.join(texts, "class").dropDuplicates(["class"])).checkpoint()
+    verified = exact_links(_with_texts(members, documents)).checkpoint()
     joined = components(verified.where("low < class").select("low", F.col("class").alias("high")).distinct())
+    parts = joined.join(classes.select("class", "row"), joined["id"] == F.col("class")).select("class", "component", "row").checkpoint()
+    heads = parts.groupBy("component").agg(F.min("row").alias("head"))
     links = verified.groupBy("class").agg(F.sum("links").alias("links"))
     named = (
-        classes.join(links, "class", "left")
-        .join(joined, classes["class"] == joined["id"], "left")
-        .select("set_key", F.coalesce("component", "class").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        classes.select("set_key", "class", "row", "copies")
+        .join(links, "class", "left")
+        .join(parts.select("class", "component").join(heads, "component"), "class", "left")
+        .select("set_key", F.coalesce("head", "row").alias("head"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    )
+    alone = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "text_hash")
+    return (
+        sketched.select("doc_id", "text_hash", "set_key")
+        .join(named, "set_key", "left")
+        .select("doc_id", "text_hash", F.coalesce("head", alone).alias("head"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     )
-    return sketched.join(named, "set_key", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def _with_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """The members with their texts; only these texts are moved."""
+    wanted = small_side(members.select("at_id", "at_hash").distinct().checkpoint(), row_bytes=50)
+    here = lambda: F.col("doc_id").eqNullSafe(F.col("at_id")) & (F.xxhash64("text") == F.col("at_hash"))
+    texts = documents.select("doc_id", "text").join(wanted, here(), "left_semi").dropDuplicates(["doc_id", "text"])
+    return members.join(texts, here()).drop("at_id", "at_hash", "doc_id")
+
+
+def groups(documents: DataFrame) -> DataFrame:
+    """One row per document: doc_id, class_id, n_links.
+
+    ``class_id`` is the smallest doc_id of the document's group, ``n_links``
+    the number of other documents at least 0.8 similar.
+    """
+    return grouped(documents).select("doc_id", F.col("head.doc_id").alias("class_id"), "n_links")
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest doc_id stays."""
-    copies = groups(documents).where("doc_id <> class_id").select(F.col("doc_id").alias("_copy"))
-    return documents.join(copies, documents["doc_id"] == F.col("_copy"), "left_anti")
+    """The documents without copies: of each group, the one with the smallest doc_id stays, once."""
+    found = grouped(documents).select("doc_id", "text_hash", "head").checkpoint()
+    keys = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), (~F.col("head.doc_id").eqNullSafe(F.col("doc_id")) | (F.col("head.text_hash") != F.col("text_hash"))).alias("_copy"))
+    here = lambda: documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_hash"))
+    copies = small_side(keys.where("_copy").distinct().checkpoint(), row_bytes=50)
+    repeated = keys.where("not _copy").groupBy("_id", "_hash").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    left = documents.join(copies, here(), "left_anti")
+    if repeated.isEmpty():
+        return left
+    repeated = small_side(repeated, row_bytes=50)
+    return left.join(repeated, here(), "left_anti").union(left.join(repeated, here(), "left_semi").dropDuplicates(["doc_id", "text"]))
