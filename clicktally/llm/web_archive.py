@@ -16,14 +16,16 @@ Defined cases: a line that is no header is skipped; a record that is cut
 short keeps what is there and is marked ``WARC-Truncated``; content without
 an HTTP header is a ``resource``; an empty payload is a payload like others.
 
-An archive file is read whole by one task, so files should stay well below
-an executor's memory.
+Archives may be compressed by gzip, whole or record by record.  A file is read
+whole by one task, so files should stay well below an executor's memory.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import re
 from collections.abc import Callable, Iterator
 
@@ -36,6 +38,7 @@ from clicktally.workspace import shared_dir
 
 HEADER_FIELDS = {1: 5, 2: 10}
 BATCH_BYTES = 8 << 20
+RECORDS_PER_FILE = 2_000
 CAPTURE = "record_id string, uri string, ip string, date string, mime string, http binary, payload binary, payload_bytes long, payload_digest string, truncated boolean"
 RECORD = "record_id string, type string, uri string, date string, refers_to string, http binary, payload binary, payload_bytes long, payload_digest string"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -46,6 +49,20 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def unpacked(data: bytes) -> bytes:
+    """The content of a file that may be compressed; of one cut short, what is there."""
+    if not data.startswith(b"\x1f\x8b"):
+        return data
+    parts = []
+    with gzip.GzipFile(fileobj=io.BytesIO(data)) as file:
+        try:
+            while part := file.read(1 << 20):
+                parts.append(part)
+        except EOFError:
+            pass
+    return b"".join(parts)
+
+
 def split_http(content: bytes) -> tuple[bytes, bytes]:
     """The HTTP header with its empty line, and the payload after it."""
     end = content.find(b"\r\n\r\n") if content.startswith(b"HTTP/") else -4
@@ -123,7 +140,7 @@ def _read(spark: SparkSession, path: str, parse: Callable[[bytes, str], Iterator
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
                 rows, size = [], 0
-                for row in parse(content.as_py(), name.as_py()):
+                for row in parse(unpacked(content.as_py()), name.as_py()):
                     if not payloads:
                         row["payload"] = None
                     rows.append(row)
@@ -189,4 +206,5 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, first_by: Column
         F.lit("\r\n"),
     )
     record = F.concat(head.cast("binary"), block).cast("string")
-    captures.select(record.alias("value")).write.text(warc_path, lineSep="\r\n\r\n")
+    writer = captures.select(record.alias("value")).write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer.text(warc_path, compression="gzip", lineSep="\r\n\r\n")
