@@ -200,7 +200,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     keys = ("list", "vb", "qb")
     hits = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInArrow(search, "query_id long, hits array<struct<score: double, vec_id: long>>")
     # A vector found in several lists counts once; scores are negated, so ascending order is nearest first.
-    merged = hits.groupBy("query_id").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("hits")))), 1, k).alias("hits"))
-    return merged.select("query_id", F.posexplode("hits").alias("at", "hit")).select(
+    merged = hits.groupBy("query_id").agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("all"))
+    once = F.filter("all", lambda hit, i: (i == 0) | (hit["vec_id"] != F.get("all", i - 1)["vec_id"]))
+    return merged.select("query_id", F.posexplode(F.slice(once, 1, k)).alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.score")).alias("score")
     )
