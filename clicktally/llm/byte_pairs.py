@@ -26,7 +26,7 @@ from clicktally.llm.columns import text_column
 
 SHORT = 64
 #: Encoded words a Python worker keeps; the memory is emptied when full.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 250_000
 NO_RANK = 1 << 30
 
 

@@ -306,10 +306,10 @@ def groups(documents: DataFrame) -> DataFrame:
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without copies: of each group, the one with the smallest doc_id stays, once."""
     found = grouped(documents).select("doc_id", "text_hash", "head").checkpoint()
-    keys = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), (~F.col("head.doc_id").eqNullSafe(F.col("doc_id")) | (F.col("head.text_hash") != F.col("text_hash"))).alias("_copy"))
-    here = lambda: documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_hash"))
-    copies = small_side(keys.where("_copy").distinct().checkpoint(), row_bytes=50)
-    repeated = keys.where("not _copy").groupBy("_id", "_hash").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    keys = found.select(F.col("doc_id").alias("_near_id"), F.col("text_hash").alias("_near_hash"), (~F.col("head.doc_id").eqNullSafe(F.col("doc_id")) | (F.col("head.text_hash") != F.col("text_hash"))).alias("_near_copy"))
+    here = lambda: documents["doc_id"].eqNullSafe(F.col("_near_id")) & (F.xxhash64(documents["text"]) == F.col("_near_hash"))
+    copies = small_side(keys.where("_near_copy").distinct().checkpoint(), row_bytes=50)
+    repeated = keys.where("not _near_copy").groupBy("_near_id", "_near_hash").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     left = documents.join(copies, here(), "left_anti")
     if repeated.isEmpty():
         return left

@@ -38,10 +38,12 @@ from clicktally.llm.sizes import small_side
 from clicktally.workspace import shared_dir
 
 #: Labelled documents the text model is fitted on (expected number; all if there are fewer).
-LABELLED = 8_000
+LABELLED = 16_000
 #: Documents of the sample a word must occur in to get a weight.
 LEAST_DOCUMENTS = 5
-STEPS, RATE, PENALTY = 150, 0.3, 2e-5
+#: Standard errors by which its shares among fit and unfit documents must differ.
+LEAST_DIFFERENCE = 4.0
+STEPS, RATE = 300, 1.0
 MOST_EVIDENCE = 12.0
 
 PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
@@ -99,7 +101,11 @@ class Evidence:
             return
         row = np.repeat(np.arange(len(sample)), [len(x) for _, x in sample])
         names, column, counts = np.unique(np.concatenate([x for _, x in sample]), return_inverse=True, return_counts=True)
-        often = (counts >= min(LEAST_DOCUMENTS, len(sample) // 4 + 1)) & (counts < len(sample))
+        with_fit = np.bincount(column, fit[row], len(names))
+        share = counts / len(fit)
+        apart = with_fit / fit.sum() - (counts - with_fit) / (1 - fit).sum()
+        noise = np.sqrt(share * (1 - share) * (1 / fit.sum() + 1 / (1 - fit).sum()))
+        often = (counts >= min(LEAST_DOCUMENTS, len(sample) // 4 + 1)) & (np.abs(apart) > LEAST_DIFFERENCE * noise)
         keep = often[column]
         row, column = row[keep], (np.cumsum(often) - 1)[column[keep]]
         weights, shift = np.zeros(int(often.sum())), 0.0
@@ -108,7 +114,7 @@ class Evidence:
         for _ in range(STEPS):
             odds = np.bincount(row, weights[column], len(fit)) + shift
             error = balance * (1 / (1 + np.exp(-odds)) - fit)
-            slope = np.bincount(column, error[row], len(weights)) + PENALTY * weights
+            slope = np.bincount(column, error[row], len(weights))
             size, size_shift = size + slope**2, size_shift + error.sum() ** 2
             weights -= RATE * slope / np.sqrt(size)
             shift -= RATE * error.sum() / np.sqrt(size_shift)
