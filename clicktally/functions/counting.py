@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clicktally.schema import COUNT_COLUMNS
+from clicktally.schema import COUNT_COLUMNS, DAY_MS
 
 
 def action_flag(action: str, column: str = "action") -> Column:
@@ -31,3 +31,10 @@ def event_count() -> Column:
 
 def count_names() -> list[str]:
     return [name for name, _ in COUNT_COLUMNS]
+
+
+def utc_day(timestamp: Column) -> Column:
+    """Start of the UTC day of an epoch-ms time; times within the first day of all count to the next."""
+    first = F.lit(-(1 << 63) + DAY_MS)
+    inside = F.when(timestamp < first, first).otherwise(timestamp)
+    return inside - F.pmod(inside, F.lit(DAY_MS))

@@ -37,7 +37,7 @@ WELL_FORMED_PATTERN = (
 # A quoted token that closes its quote at its very end.
 CLOSED_QUOTED_PATTERN = r'(?s)^"[^"]*(?:""[^"]*)*"\z'
 # A base-10 integer as the log writes it: optional sign, digits, no spaces.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def tokens(line: Column) -> Column:
@@ -75,18 +75,6 @@ def token_is_well_formed(token: Column) -> Column:
     return ~_is_quoted(token) | token.rlike(CLOSED_QUOTED_PATTERN)
 
 
-def token_is_malformed(token: Column) -> Column:
-    """True for a quoted token whose quote is left open or followed by text."""
-    closed = F.regexp_extract(token, QUOTED_PATTERN, 2) == '"'
-    trailing = F.regexp_extract(token, QUOTED_PATTERN, 3) != ""
-    return _is_quoted(token) & (~closed | trailing)
-
-
-def is_integer_text(text: Column) -> Column:
-    """True when text is a base-10 integer that fits in 64 bits."""
-    return parse_long(text).isNotNull()
-
-
 def parse_long(text: Column) -> Column:
     """64-bit value of integer text, null when it is not such an integer."""
     return F.when(F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False)), text.try_cast("bigint"))
@@ -131,7 +119,7 @@ def split_on_every_comma(line: Column) -> Column:
     This is the replay loader's rule: quoting is ignored, so a quoted comma
     splits its field and quote characters stay in the pieces.
     """
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
 def quote_field(value: Column) -> Column:

@@ -32,7 +32,9 @@ BAD_TIMESTAMP = "bad_timestamp"
 BAD_FIELD = "bad_field"
 NULL_PRODUCT = "null_product"
 
-_SIGNED_DIGITS = r"^-?[0-9]+$"
+_SIGNED_DIGITS = r"^-?[0-9]+\z"
+# Follows the payload in its array, see _wrapped.
+_END = "end_of_payload"
 
 
 def _barrier(df: DataFrame, **columns: Column) -> DataFrame:
@@ -58,14 +60,14 @@ _STRICT = {
 
 
 def _wrapped(text: Column) -> Column:
-    """The payload inside ``[`` and ``]``.
+    """The payload as the first element of an array whose second marks the end.
 
     JSON readers stop after the first complete value and ignore what
-    follows; inside an array, trailing text becomes a syntax error and a
-    second value a second element, so a payload is one JSON value exactly
-    when its wrapped form parses to a one-element array.
+    follows.  Inside the array, trailing text is a syntax error or closes
+    the array before the end mark, so a payload is one JSON value exactly
+    when its wrapped form parses to itself and the mark.
     """
-    return F.concat(F.lit("["), text, F.lit("]"))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
 
 
 def _slow_path(text: Column, fast: Column) -> dict[str, Column]:
@@ -76,7 +78,7 @@ def _slow_path(text: Column, fast: Column) -> dict[str, Column]:
     evaluated for those payloads.
     """
     whole = F.try_parse_json(_wrapped(text))
-    one_value = whole.isNotNull() & F.try_variant_get(whole, "$[1]", "variant").isNull()
+    one_value = whole.isNotNull() & F.try_variant_get(whole, f"$[1].{_END}", "string").isNotNull() & F.try_variant_get(whole, "$[2]", "variant").isNull()
     v = F.try_variant_get(whole, "$[0]", "variant")
     m = F.try_variant_get(v, "$", "map<string,variant>")
     names = F.array(*[F.lit(n) for n in EVENT_FIELDS])
@@ -121,7 +123,7 @@ def with_parsed_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """
     text = F.col(value).cast("string")
     parsed = _barrier(df, _arr=F.from_json(_wrapped(text), "array<map<string,string>>", _STRICT))
-    parsed = _barrier(parsed, _pairs=F.when(F.size("_arr") == 1, F.col("_arr")[0]))
+    parsed = _barrier(parsed, _pairs=F.when((F.size("_arr") == 2) & F.map_contains_key(F.get("_arr", F.lit(1)), _END), F.col("_arr")[0]))
     pairs = F.col("_pairs")
     names = F.array(*[F.lit(n) for n in EVENT_FIELDS])
     row = F.struct(*[F.element_at(pairs, F.lit(n)).alias(n) for n in EVENT_FIELDS])

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.functions.counting import action_counts, count_names, event_count
-from clicktally.schema import DAY_MS
+from clicktally.functions.counting import action_counts, count_names, event_count, utc_day
 
 
 def activity_by_product(events: DataFrame) -> DataFrame:
@@ -22,7 +21,7 @@ def activity_by_product(events: DataFrame) -> DataFrame:
 
 def activity_by_product_per_day(events: DataFrame) -> DataFrame:
     """The three counts per product and UTC day (epoch ms floored to the day)."""
-    day = (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(DAY_MS))).alias("day")
+    day = utc_day(F.col("timestamp")).alias("day")
     return events.groupBy(F.col("product"), day).agg(*action_counts())
 
 

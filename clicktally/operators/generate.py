@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 from clicktally.operators.numbering import dense_index
 from clicktally.schema import ACTIONS, EVENT_FIELDS
 
-# Indexed tables (catalogs, resample populations, clock block bases) are
-# joined by broadcast only up to this many rows (a few tens of MB of event
-# rows); larger ones take a shuffle join.
-BROADCAST_CATALOG_LIMIT = 100_000
-
 
 def draw(seed: int, purpose: str, n: Column | int, seq: str = "seq") -> Column:
     """Uniform integer in 0..n-1 for each row, fixed by seed, purpose and row number."""
@@ -31,13 +26,6 @@ def draw(seed: int, purpose: str, n: Column | int, seq: str = "seq") -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), F.col(seq)), n_col.cast("bigint"))
 
 
-def _join_indexed(rows: DataFrame, table: DataFrame, on: str, size: int) -> DataFrame:
-    """Equi-join on an index column; broadcast only a table of checked size."""
-    if size <= BROADCAST_CATALOG_LIMIT:
-        table = F.broadcast(table)
-    return rows.join(table, on, "inner")
-
-
 def running_clock(
     spark: SparkSession,
     records: int,
@@ -45,7 +33,7 @@ def running_clock(
     time_multiplier: int,
     max_gap: int,
     seed: int,
-    block_rows: int = 1 << 20,
+    block_rows: int = 1 << 15,
 ) -> DataFrame:
     """(seq, timestamp) for seq 0..records-1 on a non-decreasing clock.
 
@@ -58,9 +46,6 @@ def running_clock(
     block_sums = gaps.groupBy("_block").agg(F.sum("_gap").alias("_block_sum"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     bases = block_sums.select("_block", F.coalesce(F.sum("_block_sum").over(earlier), F.lit(0)).alias("_base"))
-    n_blocks = (records + block_rows - 1) // block_rows
-    if n_blocks <= BROADCAST_CATALOG_LIMIT:
-        bases = F.broadcast(bases)
     within = Window.partitionBy("_block").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     clock = gaps.withColumn("_run", F.sum("_gap").over(within)).join(bases, "_block")
     timestamp = F.lit(start_ms) + F.lit(time_multiplier) * (F.col("_base") + F.col("_run"))
@@ -99,8 +84,8 @@ def synthesize_activity(
         F.concat(F.lit("Visitor-"), draw(seed, "visitor", visitors).cast("string")).alias("visitor"),
         F.concat(F.lit("Page-"), draw(seed, "page", pages).cast("string")).alias("page"),
     )
-    rows = _join_indexed(rows, products.withColumnRenamed("idx", "_product_idx"), "_product_idx", n_products)
-    rows = _join_indexed(rows, referrers.withColumnRenamed("idx", "_referrer_idx"), "_referrer_idx", n_referrers)
+    rows = rows.join(products.withColumnRenamed("idx", "_product_idx"), "_product_idx")
+    rows = rows.join(referrers.withColumnRenamed("idx", "_referrer_idx"), "_referrer_idx")
     return rows.select(
         "seq",
         "timestamp",
@@ -128,7 +113,7 @@ def resample(events: DataFrame, n: int | None = None, seed: int = 42) -> DataFra
 
     Each output row ``seq`` picks population row ``hash(seed, seq) mod N``
     and is joined to it by that index.  The draws are uniform, so no index
-    is hot; the population is broadcast only when its row count is small.
+    is hot.
     """
     spark = events.sparkSession
     population = index_population(events)
@@ -138,7 +123,7 @@ def resample(events: DataFrame, n: int | None = None, seed: int = 42) -> DataFra
         schema = "seq bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in events.select(*EVENT_FIELDS).schema)
         return spark.createDataFrame([], schema)
     draws = spark.range(n).withColumnRenamed("id", "seq").withColumn("_row", draw(seed, "row", size))
-    return _join_indexed(draws, population, "_row", size).select("seq", *EVENT_FIELDS)
+    return draws.join(population, "_row").select("seq", *EVENT_FIELDS)
 
 
 def restamp(events: DataFrame, clock_ms: Column | int | None = None) -> DataFrame:
@@ -168,5 +153,5 @@ def resample_stream(events: DataFrame, rows_per_second: int = 1, seed: int = 42)
         .select(F.col("value").alias("seq"), F.unix_millis(F.col("timestamp")).alias("_sent"))
     )
     draws = rate.withColumn("_row", draw(seed, "row", size))
-    joined = _join_indexed(draws, population, "_row", size)
+    joined = draws.join(population, "_row")
     return joined.select("seq", F.col("_sent").alias("timestamp"), *EVENT_FIELDS[1:])

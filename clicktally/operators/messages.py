@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.functions import json_codec
-from clicktally.functions.counting import action_counts
+from clicktally.functions.counting import action_counts, utc_day
 from clicktally.operators.counts import activity_by_product
-from clicktally.schema import DAY_MS, EVENT_FIELDS, TEXT_FIELDS
+from clicktally.schema import EVENT_FIELDS, TEXT_FIELDS
 from clicktally.functions.checks import raise_when
 
 
@@ -118,11 +118,12 @@ def key_partition(key: Column, n_partitions: int) -> Column:
     Null for a null key, a key of any other length, or a value outside the
     32-bit signed range.
     """
+    key = F.when(F.octet_length(key) == 8, key)
     unsigned = F.conv(F.hex(key), 16, 10).cast("decimal(20,0)")
     two_63 = F.lit(str(_TWO_63)).cast("decimal(20,0)")
     two_64 = F.lit(str(_TWO_64)).cast("decimal(21,0)")
     signed = F.when(unsigned >= two_63, unsigned - two_64).otherwise(unsigned)
-    in_range = (F.octet_length(key) == 8) & signed.between(-(2**31), 2**31 - 1)
+    in_range = signed.between(-(2**31), 2**31 - 1)
     return F.when(in_range, F.pmod(signed.cast("bigint"), F.lit(n_partitions)).cast("int"))
 
 
@@ -239,7 +240,7 @@ def top_page_viewed(events: DataFrame, report_share: float = 0.0075) -> DataFram
 
 def event_table(events: DataFrame) -> DataFrame:
     """Typed event rows with position, broker time and UTC event day."""
-    day = (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(DAY_MS))).alias("event_day")
+    day = utc_day(F.col("timestamp")).alias("event_day")
     return events.select(
         "topic", "partition", "offset", "append_time", day, "timestamp", *TEXT_FIELDS
     )

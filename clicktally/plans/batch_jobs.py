@@ -8,13 +8,14 @@ folder under the session's checkpoint folder when several outputs read it
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.functions import csv_line, json_codec
-from clicktally.functions.counting import action_counts
+from clicktally.functions.counting import action_counts, utc_day
 from clicktally.operators import counts, generate, messages
-from clicktally.schema import DAY_MS, EVENT_FIELDS, TEXT_FIELDS
+from clicktally.schema import EVENT_FIELDS, TEXT_FIELDS
 from clicktally.sinks import serving_table, topic_sink
 from clicktally.sources import click_log
 from clicktally.workspace import fresh_dir
@@ -44,7 +45,7 @@ def _stage_parse(spark: SparkSession, log: DataFrame, label: str, partition_by:
     )
     writer = parsed.write.partitionBy(partition_by) if partition_by else parsed.write
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)  # else file names that look like numbers or dates become such
 
 
 def _good(staged: DataFrame) -> DataFrame:
@@ -57,24 +58,44 @@ def _bad(staged: DataFrame) -> DataFrame:
     )
 
 
+def _write_by_file(rows: DataFrame, files: DataFrame, path: str) -> None:
+    """Writes rows partitioned by log file, in place of all that the same files had there.
+
+    Each file also gets one row with nothing but its name, so that it
+    replaces its old rows even where it has no new ones.
+    """
+    (
+        rows.unionByName(files, allowMissingColumns=True)
+        .hint("rebalance", "source_file")
+        .sortWithinPartitions("source_file", rows.columns[0])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_file")
+        .parquet(path)
+    )
+
+
+def _quarantine(staged: DataFrame, path: str) -> None:
+    """Bad lines, and counts of events without a product, by log file."""
+    files = staged.select("source_file").distinct()
+    _write_by_file(_bad(staged), files, f"{path}/lines")
+    unnamed = _good(staged).filter(F.col("product").isNull()).groupBy("source_file", "product", "timestamp")
+    _write_by_file(unnamed.agg(*action_counts()), files, f"{path}/null_product")
+
+
 def batch_job_with_quarantine(
     spark: SparkSession, log: DataFrame, table_path: str, quarantine_path: str
 ) -> None:
     """Counts the good lines, quarantines the rest, upserts the counts.
 
-    Bad lines are appended to ``quarantine_path/lines`` with file and
-    reason; count groups with a null product (which cannot be keyed) to
+    Bad lines go to ``quarantine_path/lines`` with file and reason; count
+    groups with a null product (which cannot be keyed) to
     ``quarantine_path/null_product``.  Re-running on the same input leaves
-    the table unchanged.
+    the table and the quarantine unchanged.
     """
     staged = _stage_parse(spark, log, "batch-parse")
-    _bad(staged).write.mode("append").parquet(f"{quarantine_path}/lines")
-    rows = counts.activity_by_product(_good(staged))
-    rows_path = fresh_dir(spark, "batch-counts")
-    rows.write.parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
-    rows.filter(F.col("product").isNull()).write.mode("append").parquet(f"{quarantine_path}/null_product")
-    serving_table.upsert(spark, table_path, rows.filter(F.col("product").isNotNull()))
+    _quarantine(staged, quarantine_path)
+    serving_table.upsert(spark, table_path, counts.activity_by_product(_good(staged).filter(F.col("product").isNotNull())))
 
 
 def daily_batch_upsert_runs(
@@ -88,9 +109,7 @@ def daily_batch_upsert_runs(
     file names in the order they were applied.
     """
     staged = _stage_parse(spark, log, "daily-parse", partition_by="source_file")
-    _bad(staged).write.mode("append").parquet(f"{quarantine_path}/lines")
-    per_file = _good(staged).filter(F.col("product").isNull()).groupBy("source_file", "product", "timestamp")
-    per_file.agg(*action_counts()).write.mode("append").parquet(f"{quarantine_path}/null_product")
+    _quarantine(staged, quarantine_path)
     # One name per log file: bounded by the number of files, not by their size.
     files = sorted(r["source_file"] for r in staged.select("source_file").distinct().collect())
     for name in files:
@@ -101,26 +120,24 @@ def daily_batch_upsert_runs(
 
 
 def log_to_event_table(spark: SparkSession, log: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Lands good lines as typed events partitioned by UTC day and file.
+    """Lands good lines as typed events partitioned by file.
 
-    Partitions are (event_day, source_file) and written with dynamic
-    partition overwrite, so loading a file again replaces its rows.
+    Loading a file again replaces all its rows and its bad lines.  Rows are
+    sorted by UTC day within their file, which lets scans of a few days
+    skip the rest.
     """
     staged = _stage_parse(spark, log, "landing-parse")
-    _bad(staged).write.mode("append").parquet(f"{quarantine_path}/lines")
-    day = (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(DAY_MS))).alias("event_day")
-    (
-        _good(staged)
-        .select(day, "source_file", *EVENT_FIELDS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_day", "source_file")
-        .parquet(table_path)
-    )
+    files = staged.select("source_file").distinct()
+    events = _good(staged).select(utc_day(F.col("timestamp")).alias("event_day"), "source_file", *EVENT_FIELDS)
+    _write_by_file(events, files, table_path)
+    _write_by_file(_bad(staged), files, f"{quarantine_path}/lines")
 
 
 def read_log_event_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select("source_file", "event_day", *EVENT_FIELDS)
+    types = {"event_day": "bigint", "timestamp": "bigint"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in ("event_day", *EVENT_FIELDS, "source_file"))
+    rows = spark.read.schema(schema).parquet(table_path).where("event_day is not null")
+    return rows.select("source_file", "event_day", *EVENT_FIELDS)
 
 
 def topic_to_event_table(
@@ -132,9 +149,9 @@ def topic_to_event_table(
 ) -> None:
     """Lands good payloads as typed events partitioned by UTC day.
 
-    The days a load touches are merged with their stored rows and
-    de-duplicated by message position before being swapped in, so a rerun
-    or an overlapping load never stores a message twice or drops one.
+    Only messages whose position is not stored yet are appended, so a rerun
+    or an overlapping load never stores a message twice, drops one or
+    rewrites stored rows.
     Bad payloads are written to the quarantine under ``load=<load_id>``,
     replacing an earlier attempt of the same load.
     """
@@ -148,27 +165,19 @@ def topic_to_event_table(
     good = decoded.filter(F.col("reason").isNull()).select(
         "topic", "partition", "offset", "append_time", *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS]
     )
-    rows = messages.event_table(good)
-    # One value per UTC day: bounded by the covered time span.
-    days = [r["event_day"] for r in rows.select("event_day").distinct().collect()]
-    if not days:
+    position = ["topic", "partition", "offset"]
+    rows = messages.event_table(good).dropDuplicates(position)
+    span = rows.agg(F.min("event_day"), F.max("event_day")).first()
+    if span[0] is None:
         return
     try:
-        stored = spark.read.parquet(table_path).filter(F.col("event_day").isin(days))
-        merged = stored.unionByName(rows)
-    except Exception as err:  # first load: no table yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        stored = spark.read.schema(rows.schema).parquet(table_path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        merged = rows
-    merged_path = fresh_dir(spark, "topic-merge")
-    merged.dropDuplicates(["topic", "partition", "offset"]).write.partitionBy("event_day").parquet(merged_path)
-    (
-        spark.read.parquet(merged_path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_day")
-        .parquet(table_path)
-    )
+    else:
+        rows = rows.join(stored.where(F.col("event_day").between(*span)).select(position), position, "left_anti")
+    rows.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(table_path)
 
 
 def start_topic_landing_job(messages_stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None):

@@ -12,7 +12,6 @@ available and stops; in production they run on their 30-second trigger.
 from __future__ import annotations
 
 import logging
-import time
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -183,6 +182,8 @@ def _run_expecting_failure(run, what: str) -> None:
     try:
         run()
     except (PySparkException, Py4JJavaError, serving_table.KeyViolation) as err:
+        if not isinstance(err, serving_table.KeyViolation) and "USER_RAISED_EXCEPTION" not in str(err):
+            raise  # not the validation of the input
         log.warning("%s failed as designed on bad input: %s", what, str(err).splitlines()[0][:300])
     else:
         log.info("%s completed: the input was entirely good", what)
@@ -213,8 +214,8 @@ def serving_table_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = _serving_copy(spark, data_dir, "serving-history")
-    return serving_table.product_history(spark, table, HISTORY_PRODUCT)
+    """One product's served counts in ascending time order."""
+    return _served(spark, data_dir).where(F.col("product") == HISTORY_PRODUCT).orderBy("timestamp")
 
 
 def serving_table_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,23 +429,23 @@ def publish_and_stream_consistency(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def resample_activity_stream(spark: SparkSession, data_dir: str, seconds: float = 6.0) -> DataFrame:
-    """Runs the resampling stream for a few seconds and returns what it sent."""
+def resample_activity_stream(spark: SparkSession, data_dir: str, draws: int = 200) -> DataFrame:
+    """The first ``draws`` rows that the resampling stream sends; the stream is then stopped."""
     out = fresh_dir(spark, "resample-stream")
-    stream = generate.resample_stream(_good(spark, data_dir), rows_per_second=5, seed=SEED)
+    stream = generate.resample_stream(_good(spark, data_dir), rows_per_second=50, seed=SEED)
     q = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", fresh_dir(spark, "checkpoint"))
         .trigger(processingTime="1 second")
         .start(out)
     )
-    deadline = time.time() + seconds
-    while time.time() < deadline and q.isActive:
-        time.sleep(0.5)
+    sent = {}
+    while sum(sent.values()) < draws and not q.awaitTermination(1):  # raises the stream's error
+        sent |= {p["batchId"]: p["numInputRows"] for p in q.recentProgress}
     q.stop()
     return spark.read.schema("seq bigint, " + ", ".join(
         f"{n} {'bigint' if n == 'timestamp' else 'string'}" for n in EVENT_FIELDS
-    )).parquet(out)
+    )).parquet(out).where(F.col("seq") < draws)
 
 
 # ---------------------------------------------------------------- generate, publish

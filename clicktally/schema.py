@@ -40,7 +40,6 @@ EVENT_SCHEMA = T.StructType(
     + [T.StructField(name, T.StringType()) for name in TEXT_FIELDS]
 )
 
-RAW_EVENT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in EVENT_FIELDS])
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -51,7 +50,6 @@ COUNTS_SCHEMA = T.StructType(
         T.StructField("purchasecount", T.LongType()),
     ]
 )
-COUNT_KEY = ("product", "timestamp")
 
 # Columns as a topic source delivers them.
 MESSAGE_SCHEMA = T.StructType(
@@ -65,7 +63,6 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("timestampType", T.IntegerType()),
     ]
 )
-MESSAGE_POSITION = ("topic", "partition", "offset")
 
 LOG_LINE_SCHEMA = T.StructType(
     [T.StructField("line", T.StringType()), T.StructField("source_file", T.StringType())]

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clicktally.functions.counting import utc_day
 from clicktally.schema import COUNTS_SCHEMA, DAY_MS
 from clicktally.workspace import fresh_dir
 
@@ -35,7 +36,6 @@ LAYOUT_DIR = "_layout"
 DEFAULT_BUCKETS = 16
 # Day-partitioned tables size their buckets so a partition holds about this many rows.
 TARGET_ROWS_PER_PARTITION = 2_000_000
-MAX_BUCKETS = 1024
 COUNT_COLUMNS = [f.name for f in COUNTS_SCHEMA.fields]
 
 
@@ -60,16 +60,16 @@ def _scan(spark: SparkSession, path: str, by_day: bool | None = None) -> DataFra
 
 
 def _size_buckets(rows: DataFrame) -> int:
-    day = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(DAY_MS))
+    day = utc_day(F.col("timestamp"))
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(day).alias("days")).first()
     per_day = (stats["n"] or 0) / max(1, stats["days"] or 1)
-    return int(min(MAX_BUCKETS, max(1, -(-per_day // TARGET_ROWS_PER_PARTITION))))
+    return int(max(1, -(-per_day // TARGET_ROWS_PER_PARTITION)))
 
 
 def _with_partitions(rows: DataFrame, n_buckets: int, by_day: bool) -> DataFrame:
     placed = rows.select(*COUNT_COLUMNS)
     if by_day:
-        placed = placed.withColumn(DAY, F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(DAY_MS)))
+        placed = placed.withColumn(DAY, utc_day(F.col("timestamp")))
     return placed.withColumn(BUCKET, bucket_of(F.col("product"), n_buckets))
 
 
@@ -89,8 +89,8 @@ def bucket_of(product, n_buckets: int):
     return F.pmod(F.xxhash64(product), F.lit(n_buckets)).cast("int")
 
 
-def check_write(rows: DataFrame, key: tuple[str, ...], bucket: str | None = None) -> list[int]:
-    """Raises KeyViolation on a null or repeated key; returns the buckets written.
+def check_write(rows: DataFrame, key: tuple[str, ...], bucket: str | None = None, never_null: tuple[str, ...] = ()) -> list[int]:
+    """Raises KeyViolation on a repeated key or a null in it or in ``never_null``; returns the buckets written.
 
     One aggregation job: rows are grouped by key (partial counts first, so
     a hot key costs one partial row per map task), and the per-key counts,
@@ -98,14 +98,14 @@ def check_write(rows: DataFrame, key: tuple[str, ...], bucket: str | None = None
     bucket list is at most the table's bucket count long.
     """
     any_null = F.lit(False)
-    for k in key:
+    for k in {*key, *never_null}:
         any_null = any_null | F.col(k).isNull()
     per_key = rows.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_n"), *([F.min(bucket).alias("_bucket")] if bucket else [])
+        F.count(F.lit(1)).alias("_n"), F.max(any_null.cast("int")).alias("_null"), *([F.min(bucket).alias("_bucket")] if bucket else [])
     )
     summary = per_key.agg(
         F.max("_n").alias("max_n"),
-        F.max(any_null.cast("int")).alias("has_null"),
+        F.max("_null").alias("has_null"),
         (F.collect_set("_bucket") if bucket else F.lit(None)).alias("buckets"),
     ).first()
     if summary["has_null"]:
@@ -200,7 +200,7 @@ def upsert(
     placed = _with_partitions(rows, n_buckets, by_day).withColumn("_part", _partition_id(by_day, n_buckets))
     placed.write.parquet(f"{staging}/new")
     new = spark.read.parquet(f"{staging}/new")
-    touched = check_write(new, key, bucket="_part")
+    touched = check_write(new, key, bucket="_part", never_null=("product", "timestamp"))
     if not touched:
         return
     old = _scan(spark, path, by_day).filter(_partition_id(by_day, n_buckets).isin(touched))

@@ -23,6 +23,11 @@ from clicktally.functions.checks import raise_when
 from clicktally.schema import EVENT_FIELDS, LOG_LINE_SCHEMA, TEXT_FIELDS
 
 
+def file_name(path: Column) -> Column:
+    """The name at the end of a file's URL, with its escapes decoded; a plus sign stays one."""
+    return F.url_decode(F.replace(F.element_at(F.split(path, "/"), -1), F.lit("+"), F.lit("%2B")))
+
+
 def read_log_table(spark: SparkSession, path: str) -> DataFrame:
     """Log lines stored as a Parquet table of (line, source_file)."""
     return spark.read.parquet(path).select("line", "source_file")
@@ -40,7 +45,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
         .text(path)
         .select(
             F.col("value").alias("line"),
-            F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
+            file_name(F.col("_metadata.file_path")).alias("source_file"),
         )
     )
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,13 +53,17 @@ class StreamRun:
     pending: Callable[[], StreamingQuery] | None = None
 
     def wait(self) -> None:
-        """Blocks until every query ends; raises the first query error."""
-        if self.quarantine is not None:
-            self.quarantine.awaitTermination()
+        """Blocks until every query ends; when one fails, stops the others and raises its error."""
         if self.pending is not None:
+            self.quarantine.awaitTermination()
             self.totals, self.pending = self.pending(), None
-        if self.totals is not None:
-            self.totals.awaitTermination()
+        running = [q for q in (self.quarantine, self.totals) if q is not None]
+        try:
+            while running:
+                running = [q for q in running if not q.awaitTermination(1)]
+        except StreamingQueryException:
+            self.stop()
+            raise
 
     def stop(self) -> None:
         for q in (self.totals, self.quarantine):
