@@ -101,7 +101,7 @@ def test_quality_of_held_out_documents(spark, data_root):
     fit = (F.col("quality") == 1) & (F.col("toxic") == 0)
     seen = judged.join(labels.where("doc_id % 3 = 0"), "doc_id").groupBy(fit.alias("fit")).agg(F.avg(F.col("keep").cast("double")))
     kept = dict(map(tuple, seen.collect()))
-    assert kept[True] > 0.97 and kept[False] < 0.15
+    assert kept[True] > 0.97 and kept[False] < 0.1
 
 
 def test_sparse_sites_lean_on_the_corpus(spark):
