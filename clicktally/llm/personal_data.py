@@ -28,7 +28,20 @@ LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
 IP = re.compile(r"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+#: Characters of an account number by its country; text that follows it may look like more of it.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+IBAN_OF = {n: re.compile(r"[A-Z0-9](?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (n - 1)) for n in set(IBAN_LENGTHS.values())}
 NATIONAL_ID = re.compile(r"(?<![0-9A-Za-z-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z-])")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
@@ -76,6 +89,18 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, done
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers of exactly their country's length."""
+    done = 0
+    for start in IBAN.finditer(text):
+        length = IBAN_LENGTHS.get(start[0][:2])
+        if length and start.start() >= done:
+            match = IBAN_OF[length].match(text, start.start())
+            if match and mod97(match[0].replace(" ", "")):
+                done = match.end()
+                yield match.span()
+
+
 def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans of every kind that pass their checks, kind by kind."""
     for start, end in emails(text):
@@ -89,9 +114,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for match in PHONE.finditer(text) if "+" in text else ():
         if 10 <= len(NOT_DIGIT.sub("", match[0])) <= 15:
             yield "phone", *match.span()
-    for match in IBAN.finditer(text):
-        if 15 <= len(account := match[0].replace(" ", "")) <= 34 and mod97(account):
-            yield "iban", *match.span()
+    for start, end in accounts(text):
+        yield "iban", start, end
     for match in NATIONAL_ID.finditer(text):
         yield "national_id", *match.span()
 

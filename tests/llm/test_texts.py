@@ -42,6 +42,9 @@ def test_encoding_equals_the_tokenizers_library(spark):
         ("card 4111 1111 1111 1112.", ""),
         ("call +44 (20) 7946-0958 or +12", "phone:5:23"),
         ("account GB82 WEST 1234 5698 7654 32 and GB82 WEST 1234 5698 7654 33", "iban:8:35"),
+        ("DE89 3704 0044 0532 0130 00 BIC COBADEFF", "iban:0:27"),
+        ("DE89 3704 0044 0532 0130 00 500 EUR", "iban:0:27"),
+        ("DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32", "iban:0:27,iban:28:55"),
         ("code 123-45-6789", ""),
         ("her ssn is 123-45-6789", "national_id:11:22"),
     ],
