@@ -2,16 +2,18 @@
 
 A text is a sequence of words, ASCII letters in lower case, and one end.
 The tree's root predicts a word by its count in the training texts.  A
-context of one or two words becomes a state if it is frequent and passes a
-divergence test: what it gains over its shorter suffix on the training
-texts must exceed the cost of its parameters.  A state keeps discounted
-probabilities of the words that often follow it and leaves the rest to its
-suffix, so every distribution sums to one.  The longest context that is a
-state predicts the next word.
-
-Word counts cover all training texts.  What tasks share is bounded by the
-shares below: at most 1 / ``WORD_SHARE`` words can be that frequent, and so
-on.  Counts of all other words come by a join.
+context of one or two words becomes a state if it was seen ``CONTEXT_COUNT``
+times and passes a divergence test: what it gains over its shorter suffix on
+the training texts must exceed the cost of its parameters.  A state keeps
+discounted probabilities of the words that followed it ``FOLLOWER_COUNT``
+times and leaves the rest to its suffix, so every distribution sums to one.
+The longest context that is a state predicts the next word.
+
+Both counts are the same for every amount of text, so the tree grows with
+it.  It is a table of terms: a text's score is the sum of the terms of its
+words, contexts and followers.  Tasks hold the terms of the most frequent
+ones, at most 1 / ``HELD_SHARE`` of each sort; all others come by a join.
+Words and phrases are told apart by 64-bit hashes.
 
 Defined cases: a null or empty text is one end; repeated rows are scored
 each; without training texts, the counts are zero.
@@ -19,188 +21,186 @@ each; without training texts, the counts are zero.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain, repeat
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pandas.util import hash_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.llm.columns import pieces
-from clicktally.workspace import shared_dir
+from clicktally.workspace import fresh_dir
 
 #: The end of a text; no word contains a space.
 END = b" "
-#: Least shares of all training tokens: of words known to every task, of
-#: words a state can predict, of contexts, and of a context with the next word.
-WORD_SHARE, SYMBOL_SHARE, CONTEXT_SHARE, FOLLOWER_SHARE = 1e-6, 1e-5, 1e-4, 1e-6
+CONTEXT_COUNT, FOLLOWER_COUNT = 5, 2
+HELD_SHARE = 1e-6
 DISCOUNT = 0.75
-BITS = 17  # symbols: at most 1 / SYMBOL_SHARE < 2**17
-NONE = (1 << BITS) - 1
-FLUSH_WORDS, FLUSH_CODES = 400_000, 6_000_000
+FILTER_BITS = 27
+FLUSH_KEYS = 2_000_000
 
 
-def tokens(texts: pa.Array) -> tuple[list[list[bytes]], np.ndarray]:
-    """The tokens of each text, and their numbers."""
-    out = [text.lower().split() for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
-    for words in out:
-        words.append(END)
-    return out, np.fromiter(map(len, out), np.int64, len(out))
+def hashes(words: list[bytes]) -> np.ndarray:
+    out = np.empty(len(words), object)
+    out[:] = words
+    return hash_array(out, categorize=False).view(np.int64)
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter = Counter()
-    rows = lambda: pa.record_batch({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
-    for batch in batches:
-        for part in pieces(batch["text"]):
-            counts.update(chain.from_iterable(tokens(part)[0]))
-            if len(counts) >= FLUSH_WORDS:
-                yield rows()
-                counts = Counter()
-    yield rows()
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Key of a phrase from those of its context and of the phrase without its first word."""
+    key = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + shorter.view(np.uint64)
+    key = (key ^ key >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    key = (key ^ key >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return (key ^ key >> np.uint64(31)).view(np.int64)
 
 
-@dataclass
-class Words:
-    """Frequent words by falling count, with the size of the training texts."""
+class Phrases:
+    """Keys of each token of some texts, of the word before it, and of the pairs they form."""
 
-    words: list[bytes]
-    counts: np.ndarray
-    total: int
-    distinct: int
+    def __init__(self, texts: pa.Array):
+        split = [[*text.lower().split(), END] for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
+        self.sizes = np.fromiter(map(len, split), np.int64, len(split))
+        self.word = hashes(list(chain.from_iterable(split)))
+        self.last = np.roll(self.word, 1)  # a text begins after an end
+        self.pair = joined(self.last, self.word)
+        self.context = np.roll(self.pair, 1)
+        self.inner = np.ones(len(self.word), bool)  # has a context of two words
+        self.inner[np.cumsum(self.sizes) - self.sizes] = False
 
-    def __post_init__(self):
-        self.symbols = int((self.counts >= SYMBOL_SHARE * self.total).sum())
-        self.contexts = int((self.counts >= CONTEXT_SHARE * self.total).sum())
-        self.end = self.words.index(END) if END in self.words else -2
 
-    def index(self) -> dict[bytes, int]:
-        return {word: i for i, word in enumerate(self.words)}
+def counted(names: tuple[str, ...], keys: Callable[[Phrases], list[tuple[np.ndarray, ...]]]):
+    """Counts of what ``keys`` gives for the texts: per level, arrays of one or two columns."""
 
-    def numbers(self, index: dict[bytes, int], texts: list[list[bytes]], size: int) -> np.ndarray:
-        return np.fromiter(map(index.get, chain.from_iterable(texts), repeat(-1)), np.int64, size)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[tuple[np.ndarray, ...]]] = [[], []]
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for level, parts in enumerate(held):
+                if parts:
+                    columns = [np.concatenate(c) for c in zip(*parts)]
+                    code = columns[0] if len(columns) == 1 else joined(*columns)
+                    _, at, n = np.unique(code, return_index=True, return_counts=True)
+                    found = {name: pa.array(c[at]) for name, c in zip(names, columns)}
+                    yield pa.record_batch({"level": pa.array(np.full(len(at), level, np.int32)), **found, "n": pa.array(n)})
+                    parts.clear()
+
+        size = 0
+        for batch in batches:
+            for part in pieces(batch["text"]):
+                for parts, new in zip(held, keys(Phrases(part))):
+                    parts.append(new)
+                    size += len(new[0])
+                if size >= FLUSH_KEYS:
+                    yield from rows()
+                    size = 0
+        yield from rows()
 
-    def runs(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of the one-word and the two-word context before each token; -1 where it can't be a state."""
-        last = np.concatenate([[self.end], ids[:-1]])
-        first = np.concatenate([[-1], last[:-1]])
-        one = np.where((last >= 0) & (last < self.contexts), NONE << BITS | last, -1)
-        two = np.where((one >= 0) & (last != self.end) & (first >= 0) & (first < self.contexts), first << BITS | last, -1)
-        return one, two
+    return run
 
 
-def count_followers(words: Words):
-    """Counts of contexts with their next word, coded in one number."""
+class Filter:
+    """Tells most keys that are not in a table, and none that are, in a fixed number of bits."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, held = words.index(), []
+    def __init__(self, keys: DataFrame):
+        places = keys.selectExpr(f"cast(shiftrightunsigned(key, {64 - FILTER_BITS}) as int) AS place")
+        found = places.selectExpr("shiftright(place, 6) AS at", "shiftleft(1L, place & 63) AS bit").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+        self.bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+        self.bits[found["at"].to_numpy()] = found["bits"].to_numpy()
 
-        def rows() -> pa.RecordBatch:
-            codes, counts = np.unique(np.concatenate(held or [np.zeros(0, np.int64)]), return_counts=True)
-            held.clear()
-            return pa.record_batch({"code": pa.array(codes, pa.int64()), "n": pa.array(counts, pa.int64())})
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        place = (keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).view(np.int64)
+        return (self.bits[place >> 6] >> (place & 63) & 1).astype(bool)
 
-        for batch in batches:
-            for part in pieces(batch["text"]):
-                texts, sizes = tokens(part)
-                ids = words.numbers(index, texts, int(sizes.sum()))
-                known = (ids >= 0) & (ids < words.symbols)
-                held += [(run[keep] << BITS | ids[keep]) for run in words.runs(ids) for keep in [known & (run >= 0)]]
-                if sum(map(len, held)) >= FLUSH_CODES:
-                    yield rows()
-        yield rows()
 
-    return run
+def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        key = joined(*(batch[c].to_numpy(zero_copy_only=False) for c in ("context", "shorter")))
+        yield batch.append_column("key", pa.array(key))
 
 
-class Tree:
-    """States with their followers; everything is stored as log10 ratios to the root's probability."""
-
-    def __init__(self, words: Words, codes: np.ndarray, counts: np.ndarray):
-        self.root = np.log10((words.counts + 1) / (words.total + words.distinct + 1))
-        self.states = [np.zeros(0, np.int64)] * 2
-        self.rest = [np.zeros(0)] * 2
-        self.followers = [np.zeros(0, np.int64)] * 2
-        self.ratios = [np.zeros(0)] * 2
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order]
-        level = np.where(codes >> 2 * BITS == NONE, 0, 1)
-        for k in (0, 1):
-            code, count = codes[level == k], counts[level == k]
-            if not len(code):
-                continue
-            context, word = code >> BITS, code & NONE
-            states, starts, of = np.unique(context, return_index=True, return_inverse=True)
-            if k == 0:
-                seen = words.counts[states & NONE]
-            else:  # a pair's own count is that of its second word after its first
-                pair = (NONE << BITS | states >> BITS) << BITS | states & NONE
-                at = np.minimum(np.searchsorted(codes, pair), len(codes) - 1)
-                seen = np.where(codes[at] == pair, counts[at], 0)
-            seen = np.maximum(seen, np.add.reduceat(count, starts))
-            shorter = self.root[word] + (self.ratio(word, NONE << BITS | context & NONE, None) if k else 0)
-            own = np.log10((count - DISCOUNT) / seen[of])
-            kept, covered = np.add.reduceat(10**own, starts), np.add.reduceat(10**shorter, starts)
-            rest = np.log10(np.maximum(1 - kept, 1e-9) / np.maximum(1 - covered, 1e-9))
-            gain = np.add.reduceat(count * (own - shorter), starts) + (seen - np.add.reduceat(count, starts)) * rest
-            cost = np.bincount(of) * np.log10(max(words.total, 10)) / 2
-            good = (gain > cost) & (seen >= CONTEXT_SHARE * words.total)
-            self.states[k], self.rest[k] = states[good], rest[good]
-            self.followers[k], self.ratios[k] = code[good[of]], (own - self.root[word])[good[of]]
-
-    @staticmethod
-    def _find(where: np.ndarray, what: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(where):
-            return np.zeros(len(what), np.int64), np.zeros(len(what), bool)
-        at = np.minimum(np.searchsorted(where, what), len(where) - 1)
-        return at, where[at] == what
-
-    def ratio(self, word: np.ndarray, one: np.ndarray, two: np.ndarray | None) -> np.ndarray:
-        """log10 of each word's probability after its context over the root's."""
-        out = np.zeros(len(word))
-        for k, context in enumerate((one,) if two is None else (one, two)):
-            rows = np.flatnonzero(context >= 0)
-            state, is_state = self._find(self.states[k], context[rows])
-            rows, state = rows[is_state], state[is_state]
-            at, follows = self._find(self.followers[k], np.where(word[rows] >= 0, context[rows] << BITS | word[rows], -1))
-            out[rows] = np.where(follows, self.ratios[k][at] if len(self.ratios[k]) else 0, out[rows] + self.rest[k][state])
-        return out
-
-
-def _score(words: Words, tree: Tree):
-    """Per text a row with its sums, and a row for each word that the task doesn't know."""
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files go as soon as the query that wrote them ends."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stored(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def learned(followers: DataFrame, seen: DataFrame, total: int) -> DataFrame:
+    """Followers with their log10 probability ``p``, and ``rest`` where their context is a state.
+
+    ``followers`` needs context, key, n, and ``suffix``, the log10
+    probability after the shorter context; ``seen`` has the contexts' counts.
+    """
+    own = F.log10(F.col("n") - DISCOUNT)
+    sums = followers.groupBy("context").agg(
+        F.count("*").alias("k"),
+        F.sum("n").alias("followed"),
+        F.sum(F.col("n") - DISCOUNT).alias("kept"),
+        F.sum(F.pow(F.lit(10.0), "suffix")).alias("covered"),
+        F.sum(F.col("n") * (own - F.col("suffix"))).alias("gain"),
+    )
+    states = sums.join(seen.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context").where(F.col("seen") >= CONTEXT_COUNT)
+    left = lambda share: F.greatest(1 - share, F.lit(1e-9))
+    states = states.withColumn("rest", F.log10(left(F.col("kept") / F.col("seen")) / left(F.col("covered"))))
+    gain = F.col("gain") - F.col("followed") * F.log10("seen") + (F.col("seen") - F.col("followed")) * F.col("rest")
+    states = states.where(gain > F.col("k") * float(np.log10(max(total, 10)) / 2)).select("context", "seen", "rest")
+    return followers.join(states.hint("shuffle_hash"), "context", "left").withColumn("p", F.coalesce(own - F.log10("seen"), "suffix"))
+
+
+def terms_of(level: DataFrame) -> DataFrame:
+    """Terms of the states, under their inverted keys, and of their followers."""
+    level, none = level.where(F.col("rest").isNotNull()), F.lit(None).cast("double").alias("count")
+    states = level.groupBy("context").agg(F.max("seen").alias("n"), F.max("rest").alias("ratio"))
+    return states.select(F.bitwise_not("context").alias("key"), "n", none, "ratio").union(
+        level.select("key", "n", none, F.col("p") - F.col("rest") - F.col("suffix"))
+    )
+
+
+def _score(held: pa.Table, others: Filter):
+    """Per text a row with the sums of the terms that tasks hold, and a row for each other term it may need."""
     sums = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()), ("ratios", pa.float64())])
+    keys, count, ratio = (held[c].to_numpy() for c in ("key", "count", "ratio"))
+    known = ~np.isnan(count)
+    # One more term, of nothing, for keys that aren't held.
+    closed = np.append(keys, 0)
+    known, count, ratio = np.append(known, False), np.append(np.where(known, count, 0.0), 0.0), np.append(ratio, 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = words.index()
-        logs = np.append(np.log10(words.counts + 1.0), 0.0)
         for batch in batches:
             done = 0
             for part in pieces(batch["text"]):
                 rows, doc_ids = batch["row"].slice(done, len(part)).to_numpy(), batch["doc_id"].slice(done, len(part))
                 done += len(part)
-                texts, sizes = tokens(part)
-                ids = words.numbers(index, texts, int(sizes.sum()))
-                starts = np.cumsum(sizes) - sizes
-                one, two = words.runs(ids)
-                if len(starts):  # a text begins after an end, whatever stood before it
-                    one[starts] = NONE << BITS | words.end if 0 <= words.end < words.contexts else -1
-                    two[starts] = -1
-                ratios = tree.ratio(np.where(ids < words.symbols, ids, -1), one, two)
-                unknown = np.flatnonzero(ids < 0)
-                flat = list(chain.from_iterable(texts))
-                columns = [np.add.reduceat(x, starts) for x in ((ids >= 0).astype(np.int64), logs[ids], ratios)]
-                found = pa.StructArray.from_arrays([doc_ids, pa.array(sizes), *map(pa.array, columns)], fields=list(sums))
-                # A text's own row joins no word: its key holds a space.
-                yield pa.record_batch({"row": pa.array(rows), "word": pa.array([b" %d" % r for r in rows], pa.binary()), "sums": found})
-                yield pa.record_batch({
-                    "row": pa.array(np.repeat(rows, sizes)[unknown]),
-                    "word": pa.array([flat[i] for i in unknown.tolist()], pa.binary()),
-                    "sums": pa.nulls(len(unknown), sums),
-                })
+                text = Phrases(part)
+                of, inner, found = np.repeat(np.arange(len(part)), text.sizes), text.inner, np.zeros((3, len(part)))
+                for key, owner in (
+                    (text.word, of),
+                    (~text.last, of),
+                    (text.pair, of),
+                    (~text.context[inner], of[inner]),
+                    (joined(text.context, text.pair)[inner], of[inner]),
+                ):
+                    at = np.searchsorted(keys, key)
+                    at[closed[at] != key] = len(keys)
+                    for total, term in zip(found, (known, count, ratio)):
+                        total += np.bincount(owner, term[at], len(part))
+                    asked = np.flatnonzero((at == len(keys)) & others(key))
+                    yield pa.record_batch({"row": pa.array(rows[owner[asked]]), "key": pa.array(key[asked]), "sums": pa.nulls(len(asked), sums)})
+                columns = [doc_ids, pa.array(text.sizes), pa.array(found[0].astype(np.int64)), pa.array(found[1]), pa.array(found[2])]
+                yield pa.record_batch({"row": pa.array(rows), "key": pa.array(joined(rows, rows)), "sums": pa.StructArray.from_arrays(columns, fields=list(sums))})
 
     return run
 
@@ -212,32 +212,60 @@ def scores(texts: DataFrame, trains: Column) -> DataFrame:
     where ``trains`` holds.  Returns doc_id, n_tokens, n_known (tokens seen
     in training), train_tokens, base_score (the root alone), score.
     """
-    shared_dir(texts.sparkSession)
-    training = texts.where(trains).select("text")
-    counts = training.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    frequent = counts.where(F.col("n") >= WORD_SHARE * size["total"]).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    words = Words(frequent["word"].to_pylist(), frequent["n"].to_numpy(), size["total"], size["distinct"])
-    followers = training.mapInArrow(count_followers(words), "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    followers = followers.where(F.col("n") >= max(2, FOLLOWER_SHARE * size["total"])).toArrow()
-    tree = Tree(words, followers["code"].to_numpy(), followers["n"].to_numpy())
+    with brief_shuffles(texts.sparkSession):
+        terms, total, distinct = learn(texts.where(trains).select("text"))
+        frequent = F.col("n") >= HELD_SHARE * total
+        held = terms.where(frequent).select("key", "count", "ratio").toArrow().sort_by("key")
+        others = terms.where(~frequent)
+        score = _score(held, Filter(others))
 
     rows = texts.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    parts = "row long, word binary, sums struct<doc_id: bigint, n_tokens: bigint, n_known: bigint, counts: double, ratios: double>"
-    scored = rows.mapInArrow(_score(words, tree), parts)
-    rare = counts.where(F.col("n") < WORD_SHARE * size["total"])
+    parts = "row long, key long, sums struct<doc_id: bigint, n_tokens: bigint, n_known: bigint, counts: double, ratios: double>"
     per_row = (
-        scored.join(rare, "word", "left")
+        rows.mapInArrow(score, parts)
+        .join(others.select("key", "count", "ratio").hint("shuffle_hash"), "key", "left")
         .groupBy("row")
         .agg(
             F.max("sums.doc_id").alias("doc_id"),
             F.sum("sums.n_tokens").alias("n_tokens"),
-            F.sum(F.coalesce("sums.n_known", F.col("n").isNotNull().cast("long"))).alias("n_known"),
-            F.sum(F.coalesce("sums.counts", F.log10(F.col("n") + 1), F.lit(0.0))).alias("counts"),
-            F.sum("sums.ratios").alias("ratios"),
+            F.sum(F.coalesce("sums.n_known", F.col("count").isNotNull().cast("long"))).alias("n_known"),
+            F.sum(F.coalesce("sums.counts", "count", F.lit(0.0))).alias("counts"),
+            F.sum(F.coalesce("sums.ratios", "ratio", F.lit(0.0))).alias("ratios"),
         )
     )
-    base = F.col("counts") - F.col("n_tokens") * float(np.log10(size["total"] + size["distinct"] + 1))
-    return per_row.select(
-        "doc_id", "n_tokens", "n_known", F.lit(size["total"]).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("ratios")).alias("score")
-    )
+    base = F.col("counts") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
+    return per_row.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("ratios")).alias("score"))
+
+
+def learn(training: DataFrame) -> tuple[DataFrame, int, int]:
+    """The tree's terms (key, n, count, ratio), and the numbers of all and of distinct training tokens."""
+    spark = training.sparkSession
+    work = fresh_dir(spark, "suffix-tree")
+    grams = training.mapInArrow(counted(("key",), lambda t: [(t.word,), (t.pair,)]), "level int, key long, n long")
+    grams = grams.groupBy("level", "key").agg(F.sum("n").alias("n")).where((F.col("level") == 0) | (F.col("n") >= FOLLOWER_COUNT))
+    grams = stored(grams, f"{work}/phrases")
+    words = grams.where("level = 0")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+
+    repeated = Filter(grams.where((F.col("level") == 1) & (F.col("n") >= FOLLOWER_COUNT)))
+    contexts = Filter(grams.where((F.col("level") == 1) & (F.col("n") >= CONTEXT_COUNT)))
+
+    def pairs(t: Phrases) -> list[tuple[np.ndarray, ...]]:
+        one = repeated(t.pair)
+        two = one & t.inner & contexts(t.context)
+        return [(t.last[one], t.word[one]), (t.context[two], t.pair[two])]
+
+    followers = training.mapInArrow(counted(("context", "shorter"), pairs), "level int, context long, shorter long, n long")
+    followers = followers.groupBy("level", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= FOLLOWER_COUNT)
+    followers = stored(followers, f"{work}/followers")
+    columns = "level int, context long, shorter long, n long, key long"
+
+    root = words.select(F.col("key").alias("shorter"), F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("suffix"))
+    one = stored(learned(followers.where("level = 0").mapInArrow(keyed, columns).join(root.hint("shuffle_hash"), "shorter").drop("level", "shorter"), words, total), f"{work}/one")
+    suffix = one.select(F.col("key").alias("shorter"), F.col("p").alias("suffix"))
+    two = stored(learned(followers.where("level = 1").mapInArrow(keyed, columns).join(suffix.hint("shuffle_hash"), "shorter").drop("level", "shorter"), grams.where("level = 1"), total), f"{work}/two")
+    counts = words.select("key", "n", F.log10(F.col("n") + 1).alias("count"), F.lit(0.0).alias("ratio"))
+    terms = stored(counts.union(terms_of(one)).union(terms_of(two)), fresh_dir(spark, "suffix-terms"))
+    path = spark._jvm.org.apache.hadoop.fs.Path(work)  # made above; only the terms are read from here on
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return terms, total, distinct

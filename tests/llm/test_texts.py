@@ -75,6 +75,14 @@ def test_suffix_model_counts_and_learns(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)  # "york" follows "new"
 
 
+def test_suffix_model_learns_rare_phrases_of_a_large_corpus(spark):
+    draw = random.Random(5)
+    filler = [" ".join("w%d" % draw.randint(0, 50_000) for _ in range(20_000)) for _ in range(10)]
+    rows = list(enumerate(["silver otter", *["silver otter"] * 8, *filler]))
+    scored = suffix_model.scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 0).where("doc_id = 0").first()
+    assert scored["score"] > scored["base_score"] + 2  # "otter" follows "silver", 8 times in 200,000 words
+
+
 def test_suffix_model_without_rows(spark):
     assert suffix_model.scores(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
 
