@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.llm import byte_pairs, contamination, language, near_duplicates, personal_data, quality, suffix_model, vector_search
+from clicktally.llm import byte_pairs, contamination, language, near_duplicates, personal_data, quality, ranked_search, suffix_model, token_files, vector_search
+from clicktally.workspace import fresh_dir
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,9 +23,9 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))), F.lit(folds))
 
 
-def vocabulary_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +89,17 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies and its number of links within it."""
     return near_duplicates.groups(table(spark, data_dir, "documents"))
+
+
+def benchmark_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by weighted terms."""
+    return ranked_search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
+
+
+def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as token files; where each document lies in them, with a checksum of its ids as read back."""
+    path = fresh_dir(spark, "token-files")
+    token_files.write(table(spark, data_dir, "documents"), path, vocabulary_path(BYTE_VOCABULARY))
+    size = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    found = token_files.read(spark, path).select("shard", "doc_id", "at", size, F.crc32("ids").alias("ids_crc32"))
+    return token_files.with_start(found.checkpoint()).select("doc_id", "start", "n_tokens", "ids_crc32")
