@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.llm import byte_pairs, contamination, language, near_duplicates, personal_data, quality, ranked_search, suffix_model, token_files, vector_search
+from clicktally.llm import byte_pairs, collocations, contamination, language, near_duplicates, personal_data, quality, ranked_search, suffix_model, token_files, vector_search
 from clicktally.workspace import fresh_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -103,3 +103,8 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     size = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     found = token_files.read(spark, path).select("shard", "doc_id", "at", size, F.crc32("ids").alias("ids_crc32"))
     return token_files.with_start(found.checkpoint()).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
