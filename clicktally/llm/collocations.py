@@ -39,9 +39,9 @@ LOWEST_COUNT = 10
 #: Drop a phrase if a longer one around it has this share of its count, in percent.
 COVERED_PERCENT = 50
 #: Words that a task counts at a time, and steps in which it takes long texts.
-HELD_WORDS, STEP = 4_000_000, 500_000
+HELD_WORDS, STEP = 2_000_000, 500_000
 #: Text bytes behind a range; further borders than ``MOST_BORDERS`` are hashed.
-RANGE_BYTES, SAMPLE_BYTES, MOST_BORDERS = 32 << 20, 4 << 20, 20_000
+RANGE_BYTES, SAMPLE_BYTES, MOST_BORDERS = 8 << 20, 4 << 20, 20_000
 #: A phrase is one number: three word numbers of 21 bits, 0 for none.
 BITS = 21
 SHIFTS = (2 * BITS, BITS, 0)
@@ -108,8 +108,8 @@ class Automaton:
     def phrases(automaton: dict, numbers: defaultdict) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers (three rows, 0 for none) by ``numbers``, and weights, of all phrases."""
         read = lambda name, width=1: np.frombuffer(automaton[name], np.int64).reshape(-1, width)
-        number = np.array([numbers[w] for w in automaton["words"].split(b" ")], np.int64)
-        levels, above = [], np.zeros((0, 1), np.int64)
+        number = np.array([numbers[w] for w in automaton["words"].split(b" ")], np.int32)
+        levels, above = [], np.zeros((0, 1), np.int32)
         arcs = read("roots", 2)
         for states, sizes in (("pairs", "pair_sizes"), ("triples", "triple_sizes"), (None, None)):
             label = number[arcs[:, 0] >> WEIGHT_BITS]
@@ -125,7 +125,7 @@ class Automaton:
 
 def packed(paths: np.ndarray) -> np.ndarray:
     """Phrases as single numbers."""
-    return sum(row << shift for row, shift in zip(paths, SHIFTS))
+    return sum(row.astype(np.int64) << shift for row, shift in zip(paths, SHIFTS))
 
 
 def summed(codes: np.ndarray, n: np.ndarray, how: np.ufunc = np.add) -> tuple[np.ndarray, np.ndarray]:
@@ -280,7 +280,7 @@ def united(key: tuple, shards: pa.Table) -> pa.Table:
 def own_phrases(counts: dict, numbers: defaultdict) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers and counts of the phrases of a range, sorted by ``packed``."""
     if counts["words"] is None:
-        return np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
+        return np.zeros((3, 0), np.int32), np.zeros(0, np.int64)
     paths, n = Automaton.phrases(counts, numbers)
     order = np.argsort(packed(paths))
     return paths[:, order][:, n[order] > 0], n[order][n[order] > 0]
