@@ -33,8 +33,13 @@ def count_names() -> list[str]:
     return [name for name, _ in COUNT_COLUMNS]
 
 
-def utc_day(timestamp: Column) -> Column:
-    """Start of the UTC day of an epoch-ms time; times within the first day of all count to the next."""
-    first = F.lit(-(1 << 63) + DAY_MS)
+def floored(timestamp: Column, unit_ms: int) -> Column:
+    """An epoch-ms time floored to a multiple of ``unit_ms``; times within the first unit of all count to the next."""
+    first = F.lit(-(1 << 63) + unit_ms)
     inside = F.when(timestamp < first, first).otherwise(timestamp)
-    return inside - F.pmod(inside, F.lit(DAY_MS))
+    return inside - F.pmod(inside, F.lit(unit_ms))
+
+
+def utc_day(timestamp: Column) -> Column:
+    """Start of the UTC day of an epoch-ms time."""
+    return floored(timestamp, DAY_MS)

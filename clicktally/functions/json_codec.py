@@ -70,7 +70,7 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
 
 
-def _slow_path(text: Column, fast: Column) -> dict[str, Column]:
+def _slow_path(text: Column, fast: Column, ignore_unknown: bool) -> dict[str, Column]:
     """Exact per-field checks for payloads off the fast path (a few percent).
 
     The payload is parsed into a ``VARIANT`` whose JSON types are exact.
@@ -97,7 +97,7 @@ def _slow_path(text: Column, fast: Column) -> dict[str, Column]:
     reason = (
         F.when(~one_value, F.lit(NOT_JSON))
         .when(m.isNull(), F.lit(NOT_OBJECT))
-        .when(F.size(F.array_except(F.map_keys(m), names)) > 0, F.lit(UNKNOWN_KEY))
+        .when(F.lit(not ignore_unknown) & (F.size(F.array_except(F.map_keys(m), names)) > 0), F.lit(UNKNOWN_KEY))
         .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
         .when(nested, F.lit(BAD_FIELD))
     )
@@ -110,7 +110,7 @@ def _fast_timestamp(raw: Column) -> Column:
     return F.when(raw.isNull(), F.lit(0).cast("bigint")).when(raw.rlike(_SIGNED_DIGITS), raw.try_cast("bigint"))
 
 
-def with_parsed_payload(df: DataFrame, value: str = "value") -> DataFrame:
+def with_parsed_payload(df: DataFrame, value: str = "value", ignore_unknown: bool = False) -> DataFrame:
     """Adds the staged parse of each payload.
 
     Fast path, for every payload: one strict ``from_json`` of the wrapped
@@ -134,12 +134,12 @@ def with_parsed_payload(df: DataFrame, value: str = "value") -> DataFrame:
     fast = (
         F.col(value).isNotNull()
         & pairs.isNotNull()
-        & (F.size(F.array_except(F.map_keys(pairs), names)) == 0)
+        & (F.lit(ignore_unknown) | (F.size(F.array_except(F.map_keys(pairs), names)) == 0))
         & _fast_timestamp(F.element_at(pairs, F.lit("timestamp"))).isNotNull()
         & plain_texts
     )
     staged = _barrier(parsed, _fast=F.coalesce(fast, F.lit(False)), _row=row)
-    return _barrier(staged, **_slow_path(text, F.col("_fast")))
+    return _barrier(staged, **_slow_path(text, F.col("_fast"), ignore_unknown))
 
 
 def decoded_columns(value: str = "value") -> tuple[Column, Column]:
@@ -159,9 +159,13 @@ def decoded_columns(value: str = "value") -> tuple[Column, Column]:
     return reason, F.when(reason.isNull(), event)
 
 
-def decode(df: DataFrame, value: str = "value") -> DataFrame:
-    """``df`` plus ``reason`` and ``event`` columns for its payload column."""
-    prepared = with_parsed_payload(df, value)
+def decode(df: DataFrame, value: str = "value", ignore_unknown: bool = False) -> DataFrame:
+    """``df`` plus ``reason`` and ``event`` columns for its payload column.
+
+    With ``ignore_unknown``, keys that are no field names are passed over,
+    whatever they hold, instead of making a payload bad.
+    """
+    prepared = with_parsed_payload(df, value, ignore_unknown)
     reason, event = decoded_columns(value)
     return prepared.select(*df.columns, reason.alias("reason"), event.alias("event"))
 

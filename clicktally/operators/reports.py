@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.functions.counting import action_counts
+from clicktally.functions.counting import action_counts, count_names
 from clicktally.schema import ACTIONS
 
 
@@ -114,3 +114,16 @@ def reconciliation(log_events: DataFrame, topic_events: DataFrame) -> DataFrame:
         F.coalesce(F.col("_p1"), F.col("_p2")).alias("product"),
         *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names],
     )
+
+
+def merged_totals(served: DataFrame, events: DataFrame, cutoff_ms: int) -> DataFrame:
+    """Counts per product: from the batch table before the cutoff, from topic events at or after it.
+
+    No event time is in both parts.  Null counts of the batch table add
+    nothing.  Both parts are summed by product where they are read, and then
+    together.
+    """
+    names = count_names()
+    before = served.where(F.col("timestamp") < cutoff_ms).select("product", *[F.coalesce(n, F.lit(0)).alias(n) for n in names])
+    after = events.where(F.col("timestamp") >= cutoff_ms).groupBy("product").agg(*action_counts())
+    return before.unionByName(after).groupBy("product").agg(*[F.sum(n).alias(n) for n in names])

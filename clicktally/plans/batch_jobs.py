@@ -8,7 +8,8 @@ folder under the session's checkpoint folder when several outputs read it
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +17,10 @@ from clicktally.functions import csv_line, json_codec
 from clicktally.functions.counting import action_counts, utc_day
 from clicktally.operators import counts, generate, messages
 from clicktally.schema import EVENT_FIELDS, TEXT_FIELDS
-from clicktally.sinks import serving_table, topic_sink
+from clicktally.sinks import external_store, serving_table, topic_sink
 from clicktally.sources import click_log
-from clicktally.workspace import fresh_dir
+from clicktally.sources.tables import read_or_empty
+from clicktally.workspace import working_dir
 
 
 def batch_job_strict(spark: SparkSession, log: DataFrame, table_path: str) -> None:
@@ -32,8 +34,7 @@ def batch_job_strict(spark: SparkSession, log: DataFrame, table_path: str) -> No
     serving_table.upsert(spark, table_path, rows)
 
 
-def _stage_parse(spark: SparkSession, log: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    path = fresh_dir(spark, label)
+def _stage_parse(spark: SparkSession, log: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     parsed = click_log.with_parse(log).select(
         # The raw line is kept only where the quarantine needs it.
         F.when(F.col("p.reason").isNotNull(), F.col("line")).alias("line"),
@@ -83,6 +84,14 @@ def _quarantine(staged: DataFrame, path: str) -> None:
     _write_by_file(unnamed.agg(*action_counts()), files, f"{path}/null_product")
 
 
+def _count_and_quarantine(spark: SparkSession, log: DataFrame, quarantine_path: str, write: Callable[[DataFrame], None]) -> None:
+    """Quarantines what cannot be keyed, and writes the counts of the rest."""
+    with working_dir(spark, "batch-parse") as work:
+        staged = _stage_parse(spark, log, f"{work}/parsed")
+        _quarantine(staged, quarantine_path)
+        write(counts.activity_by_product(_good(staged).filter(F.col("product").isNotNull())))
+
+
 def batch_job_with_quarantine(
     spark: SparkSession, log: DataFrame, table_path: str, quarantine_path: str
 ) -> None:
@@ -93,9 +102,12 @@ def batch_job_with_quarantine(
     ``quarantine_path/null_product``.  Re-running on the same input leaves
     the table and the quarantine unchanged.
     """
-    staged = _stage_parse(spark, log, "batch-parse")
-    _quarantine(staged, quarantine_path)
-    serving_table.upsert(spark, table_path, counts.activity_by_product(_good(staged).filter(F.col("product").isNotNull())))
+    _count_and_quarantine(spark, log, quarantine_path, lambda rows: serving_table.upsert(spark, table_path, rows))
+
+
+def batch_job_to_store(spark: SparkSession, log: DataFrame, store: external_store.Store, quarantine_path: str) -> None:
+    """The quarantining batch job with its table in a store that the caller names by format and options."""
+    _count_and_quarantine(spark, log, quarantine_path, lambda rows: external_store.upsert(spark, store, rows))
 
 
 def daily_batch_upsert_runs(
@@ -108,35 +120,43 @@ def daily_batch_upsert_runs(
     file are quarantined in one pass, keeping their file name.  Returns the
     file names in the order they were applied.
     """
-    staged = _stage_parse(spark, log, "daily-parse", partition_by="source_file")
-    _quarantine(staged, quarantine_path)
-    # One name per log file: bounded by the number of files, not by their size.
-    files = sorted(r["source_file"] for r in staged.select("source_file").distinct().collect())
-    for name in files:
-        one = _good(staged.filter(F.col("source_file") == F.lit(name)))
-        rows = counts.activity_by_product(one.filter(F.col("product").isNotNull()))
-        serving_table.upsert(spark, table_path, rows)
+    with working_dir(spark, "daily-parse") as work:
+        staged = _stage_parse(spark, log, f"{work}/parsed", partition_by="source_file")
+        _quarantine(staged, quarantine_path)
+        # One name per log file: bounded by the number of files, not by their size.
+        files = sorted(r["source_file"] for r in staged.select("source_file").distinct().collect())
+        for name in files:
+            one = _good(staged.filter(F.col("source_file") == F.lit(name)))
+            rows = counts.activity_by_product(one.filter(F.col("product").isNotNull()))
+            serving_table.upsert(spark, table_path, rows)
     return files
 
 
+LOG_EVENT_TABLE = ", ".join(f"{c} {'bigint' if c == 'timestamp' else 'string'}" for c in EVENT_FIELDS) + ", event_day bigint, source_file string"
+
+
 def log_to_event_table(spark: SparkSession, log: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Lands good lines as typed events partitioned by file.
+    """Lands good lines as typed events partitioned by UTC day and log file.
 
-    Loading a file again replaces all its rows and its bad lines.  Rows are
-    sorted by UTC day within their file, which lets scans of a few days
-    skip the rest.
+    Loading a file again replaces all its rows, also those on days that it no
+    longer has, and its bad lines.
     """
-    staged = _stage_parse(spark, log, "landing-parse")
-    files = staged.select("source_file").distinct()
-    events = _good(staged).select(utc_day(F.col("timestamp")).alias("event_day"), "source_file", *EVENT_FIELDS)
-    _write_by_file(events, files, table_path)
-    _write_by_file(_bad(staged), files, f"{quarantine_path}/lines")
+    with working_dir(spark, "landing-parse") as work:
+        staged = _stage_parse(spark, log, f"{work}/parsed")
+        files = staged.select("source_file").distinct()
+        events = _good(staged).select(*EVENT_FIELDS, utc_day(F.col("timestamp")).alias("event_day"), "source_file")
+        # A row with nothing but day and file stands for each partition that these files had before.
+        stored = read_or_empty(spark, table_path, LOG_EVENT_TABLE).select("event_day", "source_file")
+        stored.join(files, "source_file", "left_semi").distinct().write.parquet(f"{work}/days")
+        days = spark.read.schema("event_day bigint, source_file string").parquet(f"{work}/days")
+        rows = events.unionByName(days, allowMissingColumns=True).hint("rebalance", "event_day", "source_file")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("event_day", "source_file").parquet(table_path)
+        _write_by_file(_bad(staged), files, f"{quarantine_path}/lines")
 
 
 def read_log_event_table(spark: SparkSession, table_path: str) -> DataFrame:
-    types = {"event_day": "bigint", "timestamp": "bigint"}
-    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in ("event_day", *EVENT_FIELDS, "source_file"))
-    rows = spark.read.schema(schema).parquet(table_path).where("event_day is not null")
+    rows = read_or_empty(spark, table_path, LOG_EVENT_TABLE).where("timestamp is not null")
     return rows.select("source_file", "event_day", *EVENT_FIELDS)
 
 
@@ -155,29 +175,22 @@ def topic_to_event_table(
     Bad payloads are written to the quarantine under ``load=<load_id>``,
     replacing an earlier attempt of the same load.
     """
-    staged_path = fresh_dir(spark, "topic-decode")
-    without_good_values(messages.decoded(topic)).write.parquet(staged_path)
-    decoded = spark.read.parquet(staged_path)
-    load_id = load_id or staged_path.rsplit("-", 1)[-1]
-    messages.quarantine_rows(decoded).filter(F.col("reason") != json_codec.NULL_PRODUCT).write.mode(
-        "overwrite"
-    ).parquet(f"{quarantine_path}/load={load_id}")
-    good = decoded.filter(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "append_time", *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS]
-    )
-    position = ["topic", "partition", "offset"]
-    rows = messages.event_table(good).dropDuplicates(position)
-    span = rows.agg(F.min("event_day"), F.max("event_day")).first()
-    if span[0] is None:
-        return
-    try:
-        stored = spark.read.schema(rows.schema).parquet(table_path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-    else:
-        rows = rows.join(stored.where(F.col("event_day").between(*span)).select(position), position, "left_anti")
-    rows.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(table_path)
+    with working_dir(spark, "topic-decode") as work:
+        without_good_values(messages.decoded(topic)).write.parquet(f"{work}/decoded")
+        decoded = spark.read.parquet(f"{work}/decoded")
+        load_id = load_id or work.rsplit("-", 1)[-1]
+        messages.quarantine_rows(decoded).filter(F.col("reason") != json_codec.NULL_PRODUCT).write.mode(
+            "overwrite"
+        ).parquet(f"{quarantine_path}/load={load_id}")
+        good = decoded.filter(F.col("reason").isNull()).select(
+            "topic", "partition", "offset", "append_time", *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS]
+        )
+        position = ["topic", "partition", "offset"]
+        rows = messages.event_table(good).dropDuplicates(position)
+        # Only the batch's own days can hold its messages.
+        stored = serving_table.only_partitions_of(read_or_empty(spark, table_path, rows.schema), rows, ["event_day"], f"{work}/days")
+        rows = rows.join(stored.select(position), position, "left_anti")
+        rows.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(table_path)
 
 
 def start_topic_landing_job(messages_stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None):

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
 from clicktally.functions import json_codec
-from clicktally.operators import counts, generate, messages, reports
+from clicktally.functions.counting import count_names
+from clicktally.operators import counts, generate, messages, reports, visits
 from clicktally.plans import batch_jobs
 from clicktally.schema import COUNTS_SCHEMA, EVENT_FIELDS
-from clicktally.sinks import serving_table
+from clicktally.sinks import external_store, serving_table
 from clicktally.sources import catalogs, click_log, tables, topic
-from clicktally.streaming import jobs
+from clicktally.streaming import jobs, live_tables
 from clicktally.workspace import fresh_dir, shared_dir
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,8 @@ SEED = 42
 REPLAY_START_MS = 1_772_323_200_000
 RESTAMP_CLOCK_MS = 1_772_323_200_000
 HISTORY_PRODUCT = "Kestrel Provisions"
+LOOKUP_PRODUCTS = ["Kestrel Provisions", "Fen, Hollow & Co", "O'Leary's Larder", "Café Noé", "No Such Brand", "Kestrel Provisions"]
+MERGE_CUTOFF_MS = 1_771_113_600_000  # 15 February 2026, 00:00 UTC
 
 
 # ---------------------------------------------------------------- inputs
@@ -135,6 +138,16 @@ def sql_over_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(BATCH_STATEMENT)
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visitor's visits: when they began and ended, and what was done in them."""
+    return visits.sessions(_good(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors to remind of a product that they left in the cart."""
+    return visits.abandoned_carts(_good(spark, data_dir))
+
+
 def activity_by_product_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.activity_by_product_per_day(_good(spark, data_dir))
 
@@ -202,6 +215,15 @@ def batch_job_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving_table.read(spark, table)
 
 
+def batch_job_external_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantining batch job against a table in a folder of ORC files."""
+    path = {"path": fresh_dir(spark, "orc-store")}
+    store = external_store.Store("orc", read_options=path, write_options=path)
+    external_store.create(_served(spark, data_dir), store)
+    batch_jobs.batch_job_to_store(spark, _log(spark, data_dir), store, fresh_dir(spark, "quarantine"))
+    return external_store.read(spark, store)
+
+
 def batch_upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _serving_copy(spark, data_dir, "serving-upsert")
     rows = counts.activity_by_product(_good(spark, data_dir)).filter(F.col("product").isNotNull())
@@ -218,6 +240,16 @@ def serving_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _served(spark, data_dir).where(F.col("product") == HISTORY_PRODUCT).orderBy("timestamp")
 
 
+def serving_table_lookup_many(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served counts of several products, each product's in ascending time order."""
+    return serving_table.lookup(spark, _serving_copy(spark, data_dir, "serving-lookup"), LOOKUP_PRODUCTS)
+
+
+def merged_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per product from the batch table up to a cutoff and from the topic after it."""
+    return reports.merged_totals(batch_job_with_quarantine(spark, data_dir), messages.counted_events(_topic(spark, data_dir)), MERGE_CUTOFF_MS)
+
+
 def serving_table_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     new = counts.activity_by_product(_good(spark, data_dir)).filter(F.col("product").isNotNull())
     return serving_table.change_report(_served(spark, data_dir), new)
@@ -419,6 +451,51 @@ def microbatch_activity_by_product(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(out).select("batch_id", *[f.name for f in COUNTS_SCHEMA.fields])
 
 
+# The project's stream statement, run over the view ``activity`` of each micro-batch.
+STREAM_STATEMENT = (
+    "SELECT product, timestamp, "
+    "SUM(CASE WHEN action = 'page_view' THEN 1 ELSE 0 END) AS pageviewcount, "
+    "SUM(CASE WHEN action = 'add_to_cart' THEN 1 ELSE 0 END) AS addtocartcount, "
+    "SUM(CASE WHEN action = 'purchase' THEN 1 ELSE 0 END) AS purchasecount "
+    "FROM activity GROUP BY product, timestamp"
+)
+
+
+def sql_over_microbatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream statement run over each micro-batch, and its counts added up over all of them."""
+    out = fresh_dir(spark, "microbatch-sql")
+    live_tables.start_sql_job(_topic_stream(spark, data_dir), STREAM_STATEMENT, out, fresh_dir(spark, "checkpoint"), AVAILABLE_NOW).awaitTermination()
+    collected = tables.read_or_empty(spark, out, COUNTS_SCHEMA)
+    return collected.groupBy("product", "timestamp").agg(*[F.sum(n).alias(n) for n in count_names()])
+
+
+def stream_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 100 running totals after the last micro-batch."""
+    out = fresh_dir(spark, "preview")
+    live_tables.start_preview_job(_topic_stream(spark, data_dir), out, fresh_dir(spark, "checkpoint"), trigger=AVAILABLE_NOW).awaitTermination()
+    return counts.preview(live_tables.read_preview(spark, out), 100)
+
+
+def trending_products_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most page views of each hour."""
+    out = fresh_dir(spark, "trending")
+    live_tables.start_trending_job(_topic_stream(spark, data_dir), out, fresh_dir(spark, "checkpoint"), trigger=AVAILABLE_NOW).awaitTermination()
+    return live_tables.read_trending(spark, out)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream job's table after its quarantine was replayed with unknown keys passed over."""
+    table, checkpoint = _empty_stream_table(spark, "stream-table"), fresh_dir(spark, "checkpoint")
+    landing, replay = fresh_dir(spark, "landing"), fresh_dir(spark, "replay")
+    run = lambda: jobs.start_totals_job(
+        _topic_stream(spark, data_dir), table, checkpoint, landing, trigger=AVAILABLE_NOW, replay_path=replay
+    ).wait()
+    run()
+    jobs.replay_quarantine(spark, landing, replay)
+    run()
+    return serving_table.read(spark, table)
+
+
 def publish_and_stream_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes every good log event once, then counts the new topic as a stream."""
     topic_dir = fresh_dir(spark, "topic-out")

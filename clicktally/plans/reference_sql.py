@@ -462,6 +462,64 @@ SELECT {", ".join(_LENIENT.format(x=f"toks[{i + 1}]") + f" AS {n}" for i, n in e
 FROM t
 """
 
+# A visit begins where no event lies in the 30 minutes before.
+VISITOR_SESSIONS = f"""WITH {LOG_PARSE},
+marked AS (
+  SELECT *, COALESCE("timestamp" - lag("timestamp") OVER w > 1800000, true) AS begins
+  FROM good WHERE visitor IS NOT NULL WINDOW w AS (PARTITION BY visitor ORDER BY "timestamp")
+),
+numbered AS (
+  SELECT *, SUM(CAST(begins AS INTEGER)) OVER (PARTITION BY visitor ORDER BY "timestamp") AS visit FROM marked
+)
+SELECT visitor, MIN("timestamp") AS session_start, MAX("timestamp") AS session_end, CAST(COUNT(*) AS BIGINT) AS events, {_COUNTS}
+FROM numbered GROUP BY visitor, visit
+"""
+
+ABANDONED_CARTS = f"""WITH {LOG_PARSE},
+carts AS (
+  SELECT visitor, product, MAX("timestamp") AS last_cart FROM good
+  WHERE action = 'add_to_cart' AND visitor IS NOT NULL AND product IS NOT NULL GROUP BY visitor, product
+)
+SELECT * FROM carts c WHERE NOT EXISTS (
+  SELECT 1 FROM good g
+  WHERE g.visitor = c.visitor AND g.product = c.product AND g.action = 'purchase' AND g."timestamp" >= c.last_cart
+)
+"""
+
+MERGED_PRODUCT_TOTALS = f"""WITH {LOG_PARSE}, {_NEW_COUNTS}, {TOPIC_DECODE},
+parts AS (
+  SELECT product, pageviewcount, addtocartcount, purchasecount FROM new_rows WHERE "timestamp" < 1771113600000
+  UNION ALL
+  SELECT s.product, s.pageviewcount, s.addtocartcount, s.purchasecount
+  FROM served_batch_counts s ANTI JOIN new_rows n ON s.product = n.product AND s."timestamp" = n."timestamp"
+  WHERE s."timestamp" < 1771113600000
+  UNION ALL
+  SELECT product, {_COUNTS} FROM topic_good WHERE product IS NOT NULL AND "timestamp" >= 1771113600000 GROUP BY product
+)
+SELECT product, CAST(COALESCE(SUM(pageviewcount), 0) AS BIGINT) AS pageviewcount,
+  CAST(COALESCE(SUM(addtocartcount), 0) AS BIGINT) AS addtocartcount,
+  CAST(COALESCE(SUM(purchasecount), 0) AS BIGINT) AS purchasecount
+FROM parts GROUP BY product
+"""
+
+STREAM_PREVIEW_ROWS = f"{RUNNING_TOTALS_BY_PRODUCT} ORDER BY product ASC NULLS FIRST LIMIT 100"
+
+# The stream table as it would be had unknown keys been passed over from the start.
+QUARANTINE_REPLAY = STREAM_TABLE.replace("WHEN NOT keys_ok THEN 'unknown_key'", "")
+
+TRENDING_PRODUCTS_BY_HOUR = f"""WITH {TOPIC_DECODE},
+views AS (
+  SELECT "timestamp" - (("timestamp" % 3600000) + 3600000) % 3600000 AS hour, product, CAST(COUNT(*) AS BIGINT) AS pageviewcount
+  FROM topic_good WHERE action = 'page_view' AND product IS NOT NULL AND "timestamp" <> 0 GROUP BY ALL
+)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY pageviewcount DESC, product) AS INTEGER) AS rank, product, pageviewcount
+FROM views QUALIFY rank <= 10
+"""
+
+SERVING_TABLE_LOOKUP_MANY = f"""{SERVED_AS_IS}
+WHERE product IN ('Kestrel Provisions', 'Fen, Hollow & Co', 'O''Leary''s Larder', 'Café Noé', 'No Such Brand')
+"""
+
 ALL: dict[str, str] = {
     "activity_by_product": ACTIVITY_BY_PRODUCT,
     "drop_malformed_rows": DROP_MALFORMED_ROWS,
@@ -516,4 +574,13 @@ ALL: dict[str, str] = {
     "csv_activity_scan": CSV_ACTIVITY_SCAN,
     "quarantine_reasons_by_hour": QUARANTINE_REASONS_BY_HOUR,
     "topic_to_event_table_stream": TOPIC_TO_EVENT_TABLE,
+    "sql_over_microbatches": ACTIVITY_BY_PRODUCT_FROM_MESSAGES,
+    "batch_job_external_store": BATCH_UPSERT_SINK,
+    "stream_preview_rows": STREAM_PREVIEW_ROWS,
+    "quarantine_replay": QUARANTINE_REPLAY,
+    "trending_products_by_hour": TRENDING_PRODUCTS_BY_HOUR,
+    "visitor_sessions": VISITOR_SESSIONS,
+    "merged_product_totals": MERGED_PRODUCT_TOTALS,
+    "abandoned_carts": ABANDONED_CARTS,
+    "serving_table_lookup_many": SERVING_TABLE_LOOKUP_MANY,
 }

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktally.functions.counting import utc_day
-from clicktally.schema import COUNTS_SCHEMA, DAY_MS
-from clicktally.workspace import fresh_dir
+from clicktally.schema import COUNTS_SCHEMA
+from clicktally.workspace import working_dir
 
 BUCKET = "bucket"
 DAY = "day"
@@ -73,11 +73,16 @@ def _with_partitions(rows: DataFrame, n_buckets: int, by_day: bool) -> DataFrame
     return placed.withColumn(BUCKET, bucket_of(F.col("product"), n_buckets))
 
 
-def _partition_id(by_day: bool, n_buckets: int):
-    """One number per (day, bucket) partition, for pruning by a list."""
-    if not by_day:
-        return F.col(BUCKET).cast("bigint")
-    return F.floor(F.col(DAY) / F.lit(DAY_MS)).cast("bigint") * F.lit(n_buckets) + F.col(BUCKET)
+def only_partitions_of(stored: DataFrame, rows: DataFrame, columns: list[str], work: str) -> DataFrame:
+    """The rows of a partitioned table in the partitions that ``rows`` fall in.
+
+    The partitions' names are written to ``work`` first: such a small table
+    is broadcast, and Spark then leaves the other partitions' files unread.
+    """
+    named = F.col(columns[0]) >= -(1 << 63)  # always true; Spark only prunes by tables that have a filter
+    rows.select(*columns).distinct().write.parquet(work)
+    names = rows.sparkSession.read.schema(rows.select(*columns).schema).parquet(work).where(named)
+    return stored.join(names, columns, "left_semi")
 
 
 class KeyViolation(ValueError):
@@ -89,35 +94,23 @@ def bucket_of(product, n_buckets: int):
     return F.pmod(F.xxhash64(product), F.lit(n_buckets)).cast("int")
 
 
-def check_write(rows: DataFrame, key: tuple[str, ...], bucket: str | None = None, never_null: tuple[str, ...] = ()) -> list[int]:
-    """Raises KeyViolation on a repeated key or a null in it or in ``never_null``; returns the buckets written.
+def validate_keys(rows: DataFrame, key: tuple[str, ...], never_null: tuple[str, ...] = ()) -> bool:
+    """Raises KeyViolation on a repeated key or a null in it or in ``never_null``; returns whether there are rows.
 
     One aggregation job: rows are grouped by key (partial counts first, so
-    a hot key costs one partial row per map task), and the per-key counts,
-    null flags and bucket numbers are folded into a single result row.  The
-    bucket list is at most the table's bucket count long.
+    a hot key costs one partial row per map task), and the per-key counts
+    and null flags are folded into a single result row.
     """
     any_null = F.lit(False)
     for k in {*key, *never_null}:
         any_null = any_null | F.col(k).isNull()
-    per_key = rows.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(any_null.cast("int")).alias("_null"), *([F.min(bucket).alias("_bucket")] if bucket else [])
-    )
-    summary = per_key.agg(
-        F.max("_n").alias("max_n"),
-        F.max("_null").alias("has_null"),
-        (F.collect_set("_bucket") if bucket else F.lit(None)).alias("buckets"),
-    ).first()
+    per_key = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max(any_null.cast("int")).alias("_null"))
+    summary = per_key.agg(F.max("_n").alias("max_n"), F.max("_null").alias("has_null")).first()
     if summary["has_null"]:
         raise KeyViolation(f"write holds a null key in {key}")
     if summary["max_n"] is not None and summary["max_n"] > 1:
         raise KeyViolation(f"write holds a repeated key in {key}")
-    return sorted(summary["buckets"] or []) if bucket else []
-
-
-def validate_keys(rows: DataFrame, key: tuple[str, ...]) -> None:
-    """Raises KeyViolation when a key column is null or a key repeats."""
-    check_write(rows, key)
+    return summary["max_n"] is not None
 
 
 def create(
@@ -179,6 +172,20 @@ def product_history(spark: SparkSession, path: str, product: str) -> DataFrame:
     )
 
 
+def lookup(spark: SparkSession, path: str, products: list[str]) -> DataFrame:
+    """The rows of all listed products, each product's together and in ascending time order.
+
+    Only the buckets that a listed product falls in are read: at most one per
+    product.  A repeated name counts once; one without rows gives none.
+    """
+    n_buckets, by_day = _layout(spark, path)
+    names = spark.createDataFrame([(p,) for p in set(products)], "product string")
+    # At most ``n_buckets`` numbers.
+    buckets = [r[0] for r in names.select(bucket_of(F.col("product"), n_buckets)).distinct().collect()]
+    found = _scan(spark, path, by_day).filter(F.col(BUCKET).isin(buckets)).join(names, "product", "left_semi")
+    return found.select(*COUNT_COLUMNS).repartition("product").sortWithinPartitions("product", "timestamp")
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -194,28 +201,20 @@ def upsert(
     """
     replace_by = replace_by or key
     n_buckets, by_day = _layout(spark, path)
-    parts = _partition_columns(by_day)
-    staging = fresh_dir(spark, "upsert")
-    # Materialise the batch once; validation and the merge both read it.
-    placed = _with_partitions(rows, n_buckets, by_day).withColumn("_part", _partition_id(by_day, n_buckets))
-    placed.write.parquet(f"{staging}/new")
-    new = spark.read.parquet(f"{staging}/new")
-    touched = check_write(new, key, bucket="_part", never_null=("product", "timestamp"))
-    if not touched:
-        return
-    old = _scan(spark, path, by_day).filter(_partition_id(by_day, n_buckets).isin(touched))
-    kept = old.join(new.select(*parts, *replace_by), [*parts, *replace_by], "left_anti")
-    merged = kept.unionByName(new.drop("_part"))
-    # Rebalance: AQE sizes the write tasks, so each partition gets few files.
-    merged.hint("rebalance", *parts).write.partitionBy(*parts).parquet(f"{staging}/merged")
-    (
-        spark.read.schema(_table_schema(by_day))
-        .parquet(f"{staging}/merged")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
+    parts, schema = _partition_columns(by_day), _table_schema(by_day)
+    with working_dir(spark, "upsert") as work:
+        # Materialise the batch once; validation and the merge both read it.
+        _with_partitions(rows, n_buckets, by_day).write.parquet(f"{work}/new")
+        new = spark.read.schema(schema).parquet(f"{work}/new")
+        if not validate_keys(new, key, never_null=("product", "timestamp")):
+            return
+        old = only_partitions_of(_scan(spark, path, by_day), new, parts, f"{work}/partitions")
+        kept = old.join(new.select(*parts, *replace_by), [*parts, *replace_by], "left_anti")
+        # Rebalance: AQE sizes the write tasks, so each partition gets few files.
+        merged = kept.select(*schema.fieldNames()).unionByName(new).hint("rebalance", *parts)
+        merged.write.partitionBy(*parts).parquet(f"{work}/merged")
+        staged = spark.read.schema(schema).parquet(f"{work}/merged").write.mode("overwrite")
+        staged.option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 def change_report(old: DataFrame, new: DataFrame, key: tuple[str, ...] = ("product", "timestamp")) -> DataFrame:

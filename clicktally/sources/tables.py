@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CLICK_LOG = "click_log"
 TOPIC_MESSAGES = "topic_messages"
@@ -26,3 +28,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where no job has written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -24,7 +24,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +34,7 @@ from clicktally.operators import messages as msg
 from clicktally.schema import EVENT_FIELDS
 from clicktally.sinks import serving_table
 from clicktally.sources import click_log
+from clicktally.sources.tables import read_or_empty
 from clicktally.functions.checks import raise_when
 
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
@@ -91,6 +92,7 @@ def upsert_totals_writer(table_path: str):
     return write
 
 
+POSITION = ["topic", "partition", "offset"]
 LANDED_SCHEMA = (
     "topic string, partition int, offset bigint, append_time timestamp, value binary, reason string, "
     + ", ".join(f"{n} {'bigint' if n == 'timestamp' else 'string'}" for n in EVENT_FIELDS)
@@ -113,14 +115,30 @@ def _landed_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def read_quarantine(spark, landing_path: str) -> DataFrame:
-    """Quarantined messages (position, value, reason) of a job's landing folder."""
-    return (
-        spark.read.schema(LANDED_SCHEMA)
-        .parquet(landing_path)
-        .filter(F.col("kind") == "bad")
-        .select("topic", "partition", "offset", "value", "reason")
-    )
+def _quarantined(spark: SparkSession, landing_path: str, replay_path: str | None) -> DataFrame:
+    bad = spark.read.schema(LANDED_SCHEMA).parquet(landing_path).filter(F.col("kind") == "bad")
+    if replay_path is None:
+        return bad
+    replayed = read_or_empty(spark, replay_path, LANDED_SCHEMA).select(*POSITION)
+    return bad.join(replayed, POSITION, "left_anti")
+
+
+def read_quarantine(spark: SparkSession, landing_path: str, replay_path: str | None = None) -> DataFrame:
+    """Quarantined messages (position, value, reason) of a job's landing folder, without those replayed since."""
+    return _quarantined(spark, landing_path, replay_path).select(*POSITION, "value", "reason")
+
+
+def replay_quarantine(spark: SparkSession, landing_path: str, replay_path: str) -> None:
+    """Judges the quarantined messages again, this time passing over unknown keys.
+
+    Messages that are good now are written to ``replay_path``.  By that one
+    write they leave the quarantine and reach the job that reads this folder
+    (see :func:`start_totals_job`), which counts them at their own place in
+    arrival order.  Another replay finds them gone and changes nothing.
+    """
+    bad = _quarantined(spark, landing_path, replay_path).select(*POSITION, "append_time", "value")
+    good = _landed_rows(json_codec.decode(bad, ignore_unknown=True)).filter(F.col("kind") == "good")
+    good.write.mode("append").parquet(replay_path)
 
 
 def start_totals_job(
@@ -130,6 +148,7 @@ def start_totals_job(
     landing_path: str | None = None,
     strict: bool = False,
     trigger: dict | None = None,
+    replay_path: str | None = None,
 ) -> StreamRun:
     """Starts the running-totals job over a stream of messages.
 
@@ -142,6 +161,10 @@ def start_totals_job(
     the running totals.  The totals query reads the landing folder through
     the file sink's commit log, so it never sees a partial batch.
 
+    With ``replay_path``, the totals also count what :func:`replay_quarantine`
+    writes there.  Give it from the first run of a checkpoint on, which fixes
+    the folders that its query reads.
+
     Strict mode: a bad payload or a null product fails its micro-batch
     before anything is written, and the query stops with the error.
     """
@@ -174,6 +197,9 @@ def start_totals_job(
 
     def start_totals() -> StreamingQuery:
         landed = spark.readStream.schema(LANDED_SCHEMA).parquet(landing_path).filter(F.col("kind") == "good")
+        if replay_path is not None:
+            spark.createDataFrame([], LANDED_SCHEMA).write.mode("ignore").parquet(replay_path)  # a stream needs a folder
+            landed = landed.unionByName(spark.readStream.schema(LANDED_SCHEMA).parquet(replay_path))
         events = landed.select("partition", "offset", "append_time", *EVENT_FIELDS)
         return _start_totals(running_totals(events), table_path, checkpoint, trigger)
 
@@ -222,7 +248,7 @@ def stream_log_files(spark, landing: str, max_files_per_trigger: int | None = No
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = F.col("_metadata.file_path")
     from_dir = F.regexp_extract(path, r"source_file=([^/]*)/[^/]*$", 1)
-    name = F.when(from_dir != "", F.url_decode(from_dir)).otherwise(F.element_at(F.split(path, "/"), -1))
+    name = click_log.file_name(F.when(from_dir != "", from_dir).otherwise(path))
     return reader.text(landing).select(F.col("value").alias("line"), name.alias("source_file"))
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,11 @@ def discard(spark: SparkSession, path: str) -> None:
     """Deletes a folder that this run made with :func:`fresh_dir`."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def working_dir(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for one job's staged data, deleted when the job succeeds and kept when it fails."""
+    path = fresh_dir(spark, label)
+    yield path
+    discard(spark, path)
