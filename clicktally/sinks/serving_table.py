@@ -79,9 +79,10 @@ def only_partitions_of(stored: DataFrame, rows: DataFrame, columns: list[str], w
     The partitions' names are written to ``work`` first: such a small table
     is broadcast, and Spark then leaves the other partitions' files unread.
     """
-    named = F.col(columns[0]) >= -(1 << 63)  # always true; Spark only prunes by tables that have a filter
-    rows.select(*columns).distinct().write.parquet(work)
-    names = rows.sparkSession.read.schema(rows.select(*columns).schema).parquet(work).where(named)
+    names = rows.select(*columns).distinct().withColumn("written", F.lit(1))
+    names.write.parquet(work)
+    # Spark prunes only by tables that have a filter; this one keeps every row.
+    names = rows.sparkSession.read.schema(names.schema).parquet(work).where("written > 0").select(*columns)
     return stored.join(names, columns, "left_semi")
 
 
