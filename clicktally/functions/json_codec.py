@@ -33,8 +33,6 @@ BAD_FIELD = "bad_field"
 NULL_PRODUCT = "null_product"
 
 _SIGNED_DIGITS = r"^-?[0-9]+\z"
-# Follows the payload in its array, see _wrapped.
-_END = "end_of_payload"
 
 
 def _barrier(df: DataFrame, **columns: Column) -> DataFrame:
@@ -59,6 +57,11 @@ _STRICT = {
 }
 
 
+def _end(text: Column) -> Column:
+    """The key that follows a payload in its array; no payload can hold the hash of itself."""
+    return F.concat(F.lit("end of "), F.xxhash64(text).cast("string"))
+
+
 def _wrapped(text: Column) -> Column:
     """The payload as the first element of an array whose second marks the end.
 
@@ -67,7 +70,7 @@ def _wrapped(text: Column) -> Column:
     the array before the end mark, so a payload is one JSON value exactly
     when its wrapped form parses to itself and the mark.
     """
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+    return F.concat(F.lit("["), text, F.lit(',{"'), _end(text), F.lit('":""}]'))
 
 
 def _slow_path(text: Column, fast: Column, ignore_unknown: bool) -> dict[str, Column]:
@@ -78,7 +81,8 @@ def _slow_path(text: Column, fast: Column, ignore_unknown: bool) -> dict[str, Co
     evaluated for those payloads.
     """
     whole = F.try_parse_json(_wrapped(text))
-    one_value = whole.isNotNull() & F.try_variant_get(whole, f"$[1].{_END}", "string").isNotNull() & F.try_variant_get(whole, "$[2]", "variant").isNull()
+    mark = F.try_variant_get(whole, "$[1]", "map<string,string>")
+    one_value = F.coalesce(F.map_contains_key(mark, _end(text)), F.lit(False)) & F.try_variant_get(whole, "$[2]", "variant").isNull()
     v = F.try_variant_get(whole, "$[0]", "variant")
     m = F.try_variant_get(v, "$", "map<string,variant>")
     names = F.array(*[F.lit(n) for n in EVENT_FIELDS])
@@ -123,7 +127,7 @@ def with_parsed_payload(df: DataFrame, value: str = "value", ignore_unknown: boo
     """
     text = F.col(value).cast("string")
     parsed = _barrier(df, _arr=F.from_json(_wrapped(text), "array<map<string,string>>", _STRICT))
-    parsed = _barrier(parsed, _pairs=F.when((F.size("_arr") == 2) & F.map_contains_key(F.get("_arr", F.lit(1)), _END), F.col("_arr")[0]))
+    parsed = _barrier(parsed, _pairs=F.when((F.size("_arr") == 2) & F.map_contains_key(F.get("_arr", F.lit(1)), _end(text)), F.col("_arr")[0]))
     pairs = F.col("_pairs")
     names = F.array(*[F.lit(n) for n in EVENT_FIELDS])
     row = F.struct(*[F.element_at(pairs, F.lit(n)).alias(n) for n in EVENT_FIELDS])

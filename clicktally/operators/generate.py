@@ -141,11 +141,11 @@ def resample_stream(events: DataFrame, rows_per_second: int = 1, seed: int = 42)
     Uses the ``rate`` source: its ``value`` is the draw number, and each
     draw joins the indexed population (a static table) by its hashed index.
     Each row's time is the rate source's timestamp in epoch ms, which is
-    when the draw is emitted.
+    when the draw is emitted.  Without events, the stream has no rows.
     """
     spark = events.sparkSession
     population = index_population(events)
-    size = population.count()
+    size = max(1, population.count())
     rate = (
         spark.readStream.format("rate")
         .option("rowsPerSecond", str(rows_per_second))

@@ -193,6 +193,23 @@ def topic_to_event_table(
         rows.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(table_path)
 
 
+def rebuild_stream_table(spark: SparkSession, topic: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Replaces the whole stream serving table by totals counted anew over ``topic``.
+
+    For recovery after a lost checkpoint: rows that an earlier run left under
+    another first-seen time go, too.  The quarantine is replaced as well.
+    """
+    with working_dir(spark, "rebuild") as work:
+        without_good_values(messages.decoded(topic)).write.parquet(f"{work}/decoded")
+        decoded = spark.read.parquet(f"{work}/decoded")
+        messages.quarantine_rows(decoded).write.mode("overwrite").parquet(quarantine_path)
+        counted = decoded.filter(F.col("reason").isNull() & F.col("event.product").isNotNull()).select(
+            "partition", "offset", "append_time", *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS]
+        )
+        messages.first_seen_totals(counted).write.parquet(f"{work}/totals")
+        serving_table.create(spark, table_path, spark.read.parquet(f"{work}/totals"), key=("product",))
+
+
 def start_topic_landing_job(messages_stream: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None):
     """Lands a message stream into the day-partitioned event table.
 

@@ -22,7 +22,7 @@ from clicktally.functions import json_codec
 from clicktally.functions.counting import count_names
 from clicktally.operators import counts, generate, messages, reports, visits
 from clicktally.plans import batch_jobs
-from clicktally.schema import COUNTS_SCHEMA, EVENT_FIELDS
+from clicktally.schema import COUNTS_SCHEMA, EVENT_FIELDS, MESSAGE_SCHEMA
 from clicktally.sinks import external_store, serving_table
 from clicktally.sources import catalogs, click_log, tables, topic
 from clicktally.streaming import jobs, live_tables
@@ -320,16 +320,10 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table_batch_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuilds the stream serving table from the whole topic, replacing it."""
-    decoded_path = fresh_dir(spark, "rebuild-decode")
-    batch_jobs.without_good_values(messages.decoded(_topic(spark, data_dir))).write.parquet(decoded_path)
-    decoded = spark.read.parquet(decoded_path)
-    messages.quarantine_rows(decoded).write.parquet(fresh_dir(spark, "rebuild-quarantine"))
-    counted = decoded.filter(F.col("reason").isNull() & F.col("event.product").isNotNull()).select(
-        "partition", "offset", "append_time", *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS]
-    )
+    """Rebuilds the stream serving table from the whole topic, in place of what it held."""
     table = fresh_dir(spark, "stream-table")
-    serving_table.create(spark, table, messages.first_seen_totals(counted), key=("product",))
+    serving_table.create(spark, table, _served(spark, data_dir), by_day=False)  # rows of an earlier, bad run
+    batch_jobs.rebuild_stream_table(spark, _topic(spark, data_dir), table, fresh_dir(spark, "rebuild-quarantine"))
     return serving_table.read(spark, table)
 
 
@@ -408,14 +402,8 @@ def topic_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "topic-copy")
     starts = tables.read(spark, data_dir, tables.START_OFFSETS)
     stream = topic.from_start_offsets(_topic_stream(spark, data_dir), starts)
-    q = (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", fresh_dir(spark, "checkpoint"))
-        .trigger(availableNow=True)
-        .start(out)
-    )
-    q.awaitTermination()
-    return topic.read_messages(spark, out)
+    topic.start_copy(stream, out, fresh_dir(spark, "checkpoint"), AVAILABLE_NOW).awaitTermination()
+    return tables.read_or_empty(spark, out, MESSAGE_SCHEMA).select(*MESSAGE_SCHEMA.fieldNames())
 
 
 def _snapshot_totals(spark: SparkSession, source: DataFrame) -> DataFrame:

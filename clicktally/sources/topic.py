@@ -17,6 +17,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clicktally.schema import MESSAGE_SCHEMA
 
@@ -85,3 +86,19 @@ def from_start_offsets(messages: DataFrame, start_offsets: DataFrame) -> DataFra
         .filter(F.col("offset") >= F.col("_start_offset"))
         .select(*MESSAGE_COLUMNS)
     )
+
+
+def start_copy(messages: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Copies a stream of messages to ``path``, those of a topic partition in ascending offset order.
+
+    A partition's messages of one micro-batch lie in one file, so whoever reads
+    a file from its start gets them in order; a later micro-batch has later
+    ones.  A micro-batch that is delivered again replaces its own files.
+    """
+    place = ["topic", "partition"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ordered = batch.repartition(*place).sortWithinPartitions(*place, "offset")
+        ordered.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id:012d}")
+
+    return messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -32,6 +32,7 @@ CASES = [
     ('{"timestamp":1} x', None, "not_json"),
     ('{"timestamp":1}{"product":"A"}', None, "not_json"),
     ('{"timestamp":1},{"product":"A"}', None, "not_json"),
+    ('{"timestamp":1},{"end_of_payload":""}] x', None, "not_json"),
     ("{'timestamp':1}", None, "not_json"),
     ('{"timestamp":1,"product":"[Refill]"}', 1, None),
     ('{"timestamp":"0012"}', 12, None),
@@ -81,3 +82,11 @@ def test_encode_then_decode_gives_events_back(spark):
     decoded = json_codec.decode(encoded).select("reason", *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS])
     assert all(r.reason is None for r in decoded.collect())
     assert sorted(map(tuple, decoded.drop("reason").collect()), key=str) == sorted(map(tuple, events.collect()), key=str)
+
+
+def test_unknown_keys_can_be_passed_over(spark):
+    payloads = ['{"timestamp":1,"x":{"y":[1]}}', '{"timestamp":"zz","x":1}', '{"x":1,"page":[1]}', '{"x":"[","product":"a"}', "{"]  # made up
+    values = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "i int, value binary")
+    rows = json_codec.decode(values, ignore_unknown=True).orderBy("i").collect()
+    assert [r["reason"] for r in rows] == [None, "bad_timestamp", "bad_field", None, "not_json"]
+    assert (rows[0]["event"]["timestamp"], rows[3]["event"]["product"]) == (1, "a")

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+import random
 from datetime import datetime, timedelta
 
 import pytest
+from clicktally.plans import batch_jobs
 from clicktally.schema import COUNTS_SCHEMA, MESSAGE_SCHEMA
 from clicktally.sinks import serving_table
 from clicktally.sources import tables, topic
 from clicktally.streaming import jobs, live_tables
 from clicktally.workspace import fresh_dir
+from pyspark.sql import functions as F
 
 NOW = {"availableNow": True}
 HOUR = 3_600_000
@@ -124,6 +127,28 @@ def test_replayed_messages_count_at_their_own_place(spark, sent, scratch):
     assert rows(serving_table.read(spark, table)) == expected and quarantined() == [3, 4, 5]
 
 
+def test_rebuilding_replaces_the_whole_table(spark, sent, scratch):
+    sent.send(event("a", 7), event("b", 8, device=1), event("a", 1))
+    serving_table.create(spark, f"{scratch}/table", spark.createDataFrame([("a", 1, 9, 9, 9), ("gone", 2, 9, 9, 9)], COUNTS_SCHEMA), key=("product",))
+    for _ in range(2):
+        batch_jobs.rebuild_stream_table(spark, topic.read_messages(spark, sent.folder), f"{scratch}/table", f"{scratch}/bad")
+        assert rows(serving_table.read(spark, f"{scratch}/table")) == [("a", 7, 2, 0, 0)]
+        assert spark.read.parquet(f"{scratch}/bad").count() == 1
+
+
+def test_copied_messages_keep_their_order_within_a_partition(spark, scratch):
+    positions = [(p, o) for o in range(300) for p in range(3)]
+    random.Random(4).shuffle(positions)
+    messages = [("t", p, o, None, None, datetime(2026, 2, 1), 0) for p, o in positions]
+    spark.createDataFrame(messages, MESSAGE_SCHEMA).repartition(5).write.parquet(f"{scratch}/topic")
+    topic.start_copy(topic.stream_messages(spark, f"{scratch}/topic"), f"{scratch}/copy", f"{scratch}/checkpoint", NOW).awaitTermination()
+    place = F.struct(F.input_file_name(), F.monotonically_increasing_id())
+    copied = spark.read.parquet(f"{scratch}/copy").withColumn("place", place).orderBy("place").collect()
+    for partition in range(3):
+        own = [r for r in copied if r["partition"] == partition]
+        assert [r["offset"] for r in own] == list(range(300)) and len({r["place"][0] for r in own}) == 1
+
+
 def test_jobs_without_messages_leave_no_rows(spark, scratch):
     assert live_tables.read_trending(spark, scratch).count() == live_tables.read_preview(spark, scratch).count() == 0
     assert tables.read_or_empty(spark, scratch, COUNTS_SCHEMA).columns == COUNTS_SCHEMA.fieldNames()
