@@ -6,13 +6,16 @@ context of one or two words becomes a state if it was seen ``CONTEXT_COUNT``
 times and passes a divergence test: what it gains over its shorter suffix on
 the training texts must exceed the cost of its parameters.  A state keeps
 discounted probabilities of the words that followed it ``FOLLOWER_COUNT``
-times and leaves the rest to its suffix, so every distribution sums to one.
-The longest context that is a state predicts the next word.
+times and pass the same test by themselves, and leaves the rest to its suffix,
+so every distribution sums to one.  The longest context that is a state
+predicts the next word.
 
 Both counts are the same for every amount of text, so the tree grows with
 it.  It is a table of terms: a text's score is the sum of the terms of its
 words, contexts and followers.  Tasks hold the terms of the most frequent
-ones, at most 1 / ``HELD_SHARE`` of each sort; all others come by a join.
+ones, at most 1 / ``HELD_SHARE`` of each sort.  For all others they send the
+keys, packed by range, to the tasks that hold the terms of that range, which
+send back sums per text.
 Words and phrases are told apart by 64-bit hashes.
 
 Defined cases: a null or empty text is one end; repeated rows are scored
@@ -41,6 +44,10 @@ HELD_SHARE = 1e-6
 DISCOUNT = 0.75
 FILTER_BITS = 27
 FLUSH_KEYS = 2_000_000
+#: Text bytes behind a part of the keys, which one task sums up.
+PART_BYTES = 32 << 20
+#: Text bytes scored at a time, beside the terms that a task holds.
+ASK_BYTES = 1 << 20
 
 
 def hashes(words: list[bytes]) -> np.ndarray:
@@ -71,34 +78,67 @@ class Phrases:
         self.inner[np.cumsum(self.sizes) - self.sizes] = False
 
 
-def counted(names: tuple[str, ...], keys: Callable[[Phrases], list[tuple[np.ndarray, ...]]]):
-    """Counts of what ``keys`` gives for the texts: per level, arrays of one or two columns."""
+def of_key(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part, of ``parts`` equal ones, that each key falls in."""
+    return ((keys.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def summed(columns: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Distinct rows of one or two columns, their counts and keys, in the order of their keys."""
+    key = columns[0] if len(columns) == 1 else joined(*columns)
+    order = np.argsort(key.view(np.uint64), kind="stable")
+    first = np.flatnonzero(np.append(True, key[order][1:] != key[order][:-1])) if len(key) else order
+    at = order[first]
+    return [c[at] for c in columns], np.add.reduceat(n[order], first) if len(first) else n, key[at]
+
+
+def counted(texts: DataFrame, names: tuple[str, ...], keys: Callable[[Phrases], list[tuple[np.ndarray, ...]]], parts: int, least: tuple[int, int]) -> DataFrame:
+    """Counts of what ``keys`` gives for the texts: level, ``names`` (one or two columns), n and key.
+
+    A task sends its sums as arrays, one for each part of the keys, which are
+    hashes and so fall in all parts alike; a part's arrays are summed up by
+    one task.  ``least`` is the lowest count that is kept at each level.
+    """
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[tuple[np.ndarray, ...]]] = [[], []]
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for level, parts in enumerate(held):
-                if parts:
-                    columns = [np.concatenate(c) for c in zip(*parts)]
-                    code = columns[0] if len(columns) == 1 else joined(*columns)
-                    _, at, n = np.unique(code, return_index=True, return_counts=True)
-                    found = {name: pa.array(c[at]) for name, c in zip(names, columns)}
-                    yield pa.record_batch({"level": pa.array(np.full(len(at), level, np.int32)), **found, "n": pa.array(n)})
-                    parts.clear()
+            for level, new in enumerate(held):
+                if new:
+                    columns = [np.concatenate(c) for c in zip(*new)]
+                    columns, n, key = summed(columns, np.ones(len(columns[0]), np.int32))
+                    edges = np.searchsorted(of_key(key, parts), np.arange(parts + 1)).tolist()
+                    spans = [(part, slice(a, b)) for part, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+                    raw = [b"".join(c[span].tobytes() for c in columns) for _, span in spans]
+                    counts = [n[span].astype(np.int32).tobytes() for _, span in spans]
+                    found = [[level] * len(spans), [part for part, _ in spans], raw, counts]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, found[:2], (pa.int32(),) * 2), *map(pa.array, found[2:], (pa.binary(),) * 2)], ["level", "part", "raw", "counts"])
+                    new.clear()
 
         size = 0
         for batch in batches:
             for part in pieces(batch["text"]):
-                for parts, new in zip(held, keys(Phrases(part))):
-                    parts.append(new)
-                    size += len(new[0])
+                for new, found in zip(held, keys(Phrases(part))):
+                    new.append(found)
+                    size += len(found[0])
                 if size >= FLUSH_KEYS:
                     yield from rows()
                     size = 0
         yield from rows()
 
-    return run
+    def total(key: tuple, sent: pa.Table) -> pa.Table:
+        level = key[0].as_py()
+        arrays = [np.frombuffer(raw.as_py(), np.int64).reshape(len(names), -1) for raw in sent["raw"]]
+        n = np.concatenate([np.frombuffer(c.as_py(), np.int32) for c in sent["counts"]]).astype(np.int64)
+        columns, n, code = summed(list(np.concatenate(arrays, axis=1)), n)
+        keep = n >= least[level]
+        found = {name: c[keep] for name, c in zip((*names, "n"), (*columns, n))}
+        return pa.table({"level": pa.array(np.full(keep.sum(), level, np.int32)), **found, "code": code[keep]})
+
+    schema = "level int, " + "".join(f"{name} long, " for name in (*names, "n")) + "code long"
+    sent = texts.mapInArrow(sums, "level int, part int, raw binary, counts binary")
+    return sent.groupBy("level", "part").applyInArrow(total, schema)
 
 
 class Filter:
@@ -115,12 +155,6 @@ class Filter:
         return (self.bits[place >> 6] >> (place & 63) & 1).astype(bool)
 
 
-def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        key = joined(*(batch[c].to_numpy(zero_copy_only=False) for c in ("context", "shorter")))
-        yield batch.append_column("key", pa.array(key))
-
-
 @contextmanager
 def brief_shuffles(spark: SparkSession) -> Iterator[None]:
     """Shuffle files go as soon as the query that wrote them ends."""
@@ -138,54 +172,71 @@ def stored(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def learned(followers: DataFrame, seen: DataFrame, total: int) -> DataFrame:
-    """Followers with their log10 probability ``p``, and ``rest`` where their context is a state.
+def learned(followers: DataFrame, seen: DataFrame, total: int, only_kept: bool = False) -> DataFrame:
+    """Followers with their log10 probability ``p``, ``kept``, and ``rest`` where their context is a state.
 
     ``followers`` needs context, key, n, and ``suffix``, the log10
     probability after the shorter context; ``seen`` has the contexts' counts.
+    A follower is kept if what it gains over the shorter context exceeds the
+    cost of its parameter, and so must all that are kept together.
     """
-    own = F.log10(F.col("n") - DISCOUNT)
-    sums = followers.groupBy("context").agg(
+    cost = float(np.log10(max(total, 10)) / 2)
+    own = F.log10((F.col("n") - DISCOUNT) / F.col("seen"))
+    seen = seen.select(F.col("key").alias("context"), F.col("n").alias("seen")).where(F.col("seen") >= CONTEXT_COUNT)
+    followers = followers.join(seen.hint("shuffle_hash"), "context", "inner" if only_kept else "left").withColumn("own", own)
+    followers = followers.withColumn("kept", F.coalesce(F.col("n") * (F.col("own") - F.col("suffix")) > cost, F.lit(False)))
+    if only_kept:  # no longer context needs the others
+        followers = followers.where("kept")
+    sums = followers.where("kept").groupBy("context").agg(
         F.count("*").alias("k"),
         F.sum("n").alias("followed"),
-        F.sum(F.col("n") - DISCOUNT).alias("kept"),
+        F.max("seen").alias("all"),
+        F.sum(F.col("n") - DISCOUNT).alias("held"),
         F.sum(F.pow(F.lit(10.0), "suffix")).alias("covered"),
-        F.sum(F.col("n") * (own - F.col("suffix"))).alias("gain"),
+        F.sum(F.col("n") * (F.col("own") - F.col("suffix"))).alias("gain"),
     )
-    states = sums.join(seen.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context").where(F.col("seen") >= CONTEXT_COUNT)
     left = lambda share: F.greatest(1 - share, F.lit(1e-9))
-    states = states.withColumn("rest", F.log10(left(F.col("kept") / F.col("seen")) / left(F.col("covered"))))
-    gain = F.col("gain") - F.col("followed") * F.log10("seen") + (F.col("seen") - F.col("followed")) * F.col("rest")
-    states = states.where(gain > F.col("k") * float(np.log10(max(total, 10)) / 2)).select("context", "seen", "rest")
-    return followers.join(states.hint("shuffle_hash"), "context", "left").withColumn("p", F.coalesce(own - F.log10("seen"), "suffix"))
+    states = sums.withColumn("rest", F.log10(left(F.col("held") / F.col("all")) / left(F.col("covered"))))
+    gain = F.col("gain") + (F.col("all") - F.col("followed")) * F.col("rest")
+    states = states.where(gain > F.col("k") * cost).select("context", "rest")
+    p = F.when(F.col("rest").isNull(), F.col("suffix")).when(F.col("kept"), F.col("own")).otherwise(F.col("suffix") + F.col("rest"))
+    return followers.join(states.hint("shuffle_hash"), "context", "left").withColumn("p", p).drop("own")
 
 
 def terms_of(level: DataFrame) -> DataFrame:
     """Terms of the states, under their inverted keys, and of their followers."""
-    level, none = level.where(F.col("rest").isNotNull()), F.lit(None).cast("double").alias("count")
+    level, none = level.where(F.col("kept") & F.col("rest").isNotNull()), F.lit(None).cast("double").alias("count")
     states = level.groupBy("context").agg(F.max("seen").alias("n"), F.max("rest").alias("ratio"))
     return states.select(F.bitwise_not("context").alias("key"), "n", none, "ratio").union(
         level.select("key", "n", none, F.col("p") - F.col("rest") - F.col("suffix"))
     )
 
 
-def _score(held: pa.Table, others: Filter):
-    """Per text a row with the sums of the terms that tasks hold, and a row for each other term it may need."""
-    sums = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()), ("ratios", pa.float64())])
+ASKED = "part int, rows binary, keys binary, owners binary, doc_ids array<bigint>, sums binary"
+ANSWER = pa.schema([("block", pa.int64()), ("rows", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sums", pa.binary())])
+FOUND = "doc_id long, n_tokens long, n_known long, counts double, ratios double"
+
+
+def _ask(held: pa.Table, termed: Filter, parts: int):
+    """Sums of the terms that tasks hold, per text, and the keys of all others that a text may need, by part of the keys."""
     keys, count, ratio = (held[c].to_numpy() for c in ("key", "count", "ratio"))
     known = ~np.isnan(count)
     # One more term, of nothing, for keys that aren't held.
     closed = np.append(keys, 0)
     known, count, ratio = np.append(known, False), np.append(np.where(known, count, 0.0), 0.0), np.append(ratio, 0.0)
+    names = [column.split()[0] for column in ASKED.split(", ")]
+    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for part in pieces(batch["text"]):
-                rows, doc_ids = batch["row"].slice(done, len(part)).to_numpy(), batch["doc_id"].slice(done, len(part))
-                done += len(part)
-                text = Phrases(part)
-                of, inner, found = np.repeat(np.arange(len(part)), text.sizes), text.inner, np.zeros((3, len(part)))
+            for texts in pieces(batch["text"], ASK_BYTES):
+                rows, doc_ids = batch["row"].slice(done, len(texts)).to_numpy(), batch["doc_id"].slice(done, len(texts))
+                done += len(texts)
+                text = Phrases(texts)
+                of, inner, found = np.repeat(np.arange(len(texts), dtype=np.int32), text.sizes), text.inner, np.zeros((4, len(texts)))
+                found[0] = text.sizes
+                needed = []
                 for key, owner in (
                     (text.word, of),
                     (~text.last, of),
@@ -193,18 +244,62 @@ def _score(held: pa.Table, others: Filter):
                     (~text.context[inner], of[inner]),
                     (joined(text.context, text.pair)[inner], of[inner]),
                 ):
-                    at = np.searchsorted(keys, key)
-                    at[closed[at] != key] = len(keys)
-                    for total, term in zip(found, (known, count, ratio)):
-                        total += np.bincount(owner, term[at], len(part))
-                    asked = np.flatnonzero((at == len(keys)) & others(key))
-                    yield pa.record_batch({"row": pa.array(rows[owner[asked]]), "key": pa.array(key[asked]), "sums": pa.nulls(len(asked), sums)})
-                columns = [doc_ids, pa.array(text.sizes), pa.array(found[0].astype(np.int64)), pa.array(found[1]), pa.array(found[2])]
-                yield pa.record_batch({"row": pa.array(rows), "key": pa.array(joined(rows, rows)), "sums": pa.StructArray.from_arrays(columns, fields=list(sums))})
+                    use = termed(key)
+                    needed.append((key[use], owner[use]))
+                key, owner = map(np.concatenate, zip(*needed))
+                order = np.argsort(key)  # neighbours are found in the same place
+                key, owner = key[order], owner[order]
+                at = np.searchsorted(keys, key)
+                at[closed[at] != key] = len(keys)
+                found[1:] = [np.bincount(owner, term[at], len(texts)) for term in (known, count, ratio)]
+                key, owner = key[at == len(keys)], owner[at == len(keys)]
+                part = of_key(key, parts)
+                order = np.argsort(part, kind="stable")
+                key, owner, edges = key[order], owner[order], np.searchsorted(part[order], np.arange(parts + 1)).tolist()
+                # The sums of the texts travel with one of the parts.
+                with_sums = int(rows[0]) % parts
+                sent = [
+                    (p, rows.tobytes(), key[a:b].tobytes(), owner[a:b].tobytes(), *((doc_ids.to_pylist(), found.tobytes()) if p == with_sums else (None, None)))
+                    for p, (a, b) in enumerate(zip(edges, edges[1:]))
+                    if a < b or p == with_sums
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*sent), kinds)], names)
 
     return run
 
 
+def _answer(terms: pa.Table, asked: pa.Table) -> pa.Table:
+    """Sums of the terms of one part of the keys: a row per block of texts, with those that have any."""
+    order = np.argsort(terms["key"].to_numpy())
+    keys, count, ratio = (terms[c].to_numpy()[order] for c in ("key", "count", "ratio"))
+    found = []
+    for request in asked.to_pylist():
+        rows, key, owner = np.frombuffer(request["rows"], np.int64), np.frombuffer(request["keys"], np.int64), np.frombuffer(request["owners"], np.int32)
+        at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
+        hit = keys[at] == key if len(keys) else np.zeros(len(key), bool)
+        at, owner = at[hit], owner[hit]
+        known = ~np.isnan(count[at])
+        sums = np.zeros((4, len(rows)))
+        sums[1:] = [np.bincount(owner, term, len(rows)) for term in (known, np.where(known, count[at], 0.0), ratio[at])]
+        use = np.bincount(owner, minlength=len(rows)) > 0
+        if request["sums"] is not None:
+            sums, use = sums + np.frombuffer(request["sums"]).reshape(4, -1), np.ones(len(rows), bool)
+        if use.any():
+            found.append({"block": int(rows[0]), "rows": rows[use].tobytes(), "doc_ids": request["doc_ids"], "sums": sums[:, use].tobytes()})
+    return pa.Table.from_pylist(found, ANSWER)
+
+
+def _add(answers: pa.Table) -> pa.Table:
+    """The sums over all parts, for each text of a block."""
+    answers = answers.to_pylist()
+    rows, of = np.unique(np.concatenate([np.frombuffer(a["rows"], np.int64) for a in answers]), return_inverse=True)
+    sums = np.concatenate([np.frombuffer(a["sums"]).reshape(4, -1) for a in answers], axis=1)
+    tokens, known, counts, ratios = (np.bincount(of, column, len(rows)) for column in sums)
+    doc_ids = next(a["doc_ids"] for a in answers if a["doc_ids"] is not None)  # in the order of the rows
+    columns = [pa.array(doc_ids, pa.int64()), *map(pa.array, (tokens.astype(np.int64), known.astype(np.int64), counts, ratios))]
+    return pa.Table.from_arrays(columns, [c.split()[0] for c in FOUND.split(", ")])
+
+
 def scores(texts: DataFrame, trains: Column) -> DataFrame:
     """Log10 probabilities of every text under the tree and under the root alone.
 
@@ -212,37 +307,35 @@ def scores(texts: DataFrame, trains: Column) -> DataFrame:
     where ``trains`` holds.  Returns doc_id, n_tokens, n_known (tokens seen
     in training), train_tokens, base_score (the root alone), score.
     """
+    parts = parts_of(texts)
     with brief_shuffles(texts.sparkSession):
         terms, total, distinct = learn(texts.where(trains).select("text"))
         frequent = F.col("n") >= HELD_SHARE * total
         held = terms.where(frequent).select("key", "count", "ratio").toArrow().sort_by("key")
         others = terms.where(~frequent)
-        score = _score(held, Filter(others))
+        ask = _ask(held, Filter(terms), parts)
 
     rows = texts.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    parts = "row long, key long, sums struct<doc_id: bigint, n_tokens: bigint, n_known: bigint, counts: double, ratios: double>"
-    per_row = (
-        rows.mapInArrow(score, parts)
-        .join(others.select("key", "count", "ratio").hint("shuffle_hash"), "key", "left")
-        .groupBy("row")
-        .agg(
-            F.max("sums.doc_id").alias("doc_id"),
-            F.sum("sums.n_tokens").alias("n_tokens"),
-            F.sum(F.coalesce("sums.n_known", F.col("count").isNotNull().cast("long"))).alias("n_known"),
-            F.sum(F.coalesce("sums.counts", "count", F.lit(0.0))).alias("counts"),
-            F.sum(F.coalesce("sums.ratios", "ratio", F.lit(0.0))).alias("ratios"),
-        )
-    )
+    # The same part of the keys as ``of_key`` gives.
+    part = F.shiftright(F.shiftrightunsigned("key", 32) * parts, 32).cast("int")
+    by_part = others.select("key", "count", "ratio", part.alias("part")).groupBy("part")
+    answers = by_part.cogroup(rows.mapInArrow(ask, ASKED).groupBy("part")).applyInArrow(_answer, "block long, rows binary, doc_ids array<bigint>, sums binary")
+    per_row = answers.groupBy("block").applyInArrow(_add, FOUND)
     base = F.col("counts") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return per_row.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("ratios")).alias("score"))
 
 
+def parts_of(texts: DataFrame) -> int:
+    """Parts of the keys of some texts, for about ``PART_BYTES`` of text each."""
+    return int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES) + 1
+
+
 def learn(training: DataFrame) -> tuple[DataFrame, int, int]:
     """The tree's terms (key, n, count, ratio), and the numbers of all and of distinct training tokens."""
     spark = training.sparkSession
     work = fresh_dir(spark, "suffix-tree")
-    grams = training.mapInArrow(counted(("key",), lambda t: [(t.word,), (t.pair,)]), "level int, key long, n long")
-    grams = grams.groupBy("level", "key").agg(F.sum("n").alias("n")).where((F.col("level") == 0) | (F.col("n") >= FOLLOWER_COUNT))
+    parts = parts_of(training)
+    grams = counted(training, ("key",), lambda t: [(t.word,), (t.pair,)], parts, (1, FOLLOWER_COUNT)).drop("code")
     grams = stored(grams, f"{work}/phrases")
     words = grams.where("level = 0")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -255,15 +348,13 @@ def learn(training: DataFrame) -> tuple[DataFrame, int, int]:
         two = one & t.inner & contexts(t.context)
         return [(t.last[one], t.word[one]), (t.context[two], t.pair[two])]
 
-    followers = training.mapInArrow(counted(("context", "shorter"), pairs), "level int, context long, shorter long, n long")
-    followers = followers.groupBy("level", "context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= FOLLOWER_COUNT)
+    followers = counted(training, ("context", "shorter"), pairs, parts, (FOLLOWER_COUNT, FOLLOWER_COUNT)).withColumnRenamed("code", "key")
     followers = stored(followers, f"{work}/followers")
-    columns = "level int, context long, shorter long, n long, key long"
 
     root = words.select(F.col("key").alias("shorter"), F.log10((F.col("n") + 1) / (total + distinct + 1)).alias("suffix"))
-    one = stored(learned(followers.where("level = 0").mapInArrow(keyed, columns).join(root.hint("shuffle_hash"), "shorter").drop("level", "shorter"), words, total), f"{work}/one")
+    one = stored(learned(followers.where("level = 0").join(root.hint("shuffle_hash"), "shorter").drop("level", "shorter"), words, total), f"{work}/one")
     suffix = one.select(F.col("key").alias("shorter"), F.col("p").alias("suffix"))
-    two = stored(learned(followers.where("level = 1").mapInArrow(keyed, columns).join(suffix.hint("shuffle_hash"), "shorter").drop("level", "shorter"), grams.where("level = 1"), total), f"{work}/two")
+    two = stored(learned(followers.where("level = 1").join(suffix.hint("shuffle_hash"), "shorter").drop("level", "shorter"), grams.where("level = 1"), total, only_kept=True), f"{work}/two")
     counts = words.select("key", "n", F.log10(F.col("n") + 1).alias("count"), F.lit(0.0).alias("ratio"))
     terms = stored(counts.union(terms_of(one)).union(terms_of(two)), fresh_dir(spark, "suffix-terms"))
     path = spark._jvm.org.apache.hadoop.fs.Path(work)  # made above; only the terms are read from here on

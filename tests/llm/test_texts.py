@@ -83,6 +83,20 @@ def test_suffix_model_learns_rare_phrases_of_a_large_corpus(spark):
     assert scored["score"] > scored["base_score"] + 2  # "otter" follows "silver", 8 times in 200,000 words
 
 
+def test_suffix_model_scores_alike_in_any_number_of_parts(spark, monkeypatch):
+    draw = random.Random(6)
+    texts = [" ".join("w%d" % int(200 * draw.random() ** 2) for _ in range(draw.randrange(200))) for _ in range(400)]
+    rows = spark.createDataFrame([*enumerate(texts), (None, "w1 w2"), (7, None)], "doc_id long, text string").repartition(3)
+    found = []
+    for share, size in ((1e-6, 32 << 20), (1e-2, 20_000)):
+        monkeypatch.setattr(suffix_model, "HELD_SHARE", share)  # the second time, most terms are asked for
+        monkeypatch.setattr(suffix_model, "PART_BYTES", size)
+        monkeypatch.setattr(suffix_model, "ASK_BYTES", size)
+        scored = suffix_model.scores(rows, F.lit(True)).collect()
+        found.append(sorted((str(r["doc_id"]), r["n_tokens"], r["n_known"], round(r["base_score"], 6), round(r["score"], 6)) for r in scored))
+    assert found[0] == found[1] and len(found[0]) == len(texts) + 2
+
+
 def test_suffix_model_without_rows(spark):
     assert suffix_model.scores(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
 
