@@ -45,7 +45,7 @@ DISCOUNT = 0.75
 FILTER_BITS = 27
 FLUSH_KEYS = 2_000_000
 #: Text bytes behind a part of the keys, which one task sums up.
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
 #: Text bytes scored at a time, beside the terms that a task holds.
 ASK_BYTES = 1 << 20
 
@@ -273,7 +273,8 @@ def _answer(terms: pa.Table, asked: pa.Table) -> pa.Table:
     order = np.argsort(terms["key"].to_numpy())
     keys, count, ratio = (terms[c].to_numpy()[order] for c in ("key", "count", "ratio"))
     found = []
-    for request in asked.to_pylist():
+    for i in range(len(asked)):  # one at a time: all of them together are large
+        request = asked.slice(i, 1).to_pylist()[0]
         rows, key, owner = np.frombuffer(request["rows"], np.int64), np.frombuffer(request["keys"], np.int64), np.frombuffer(request["owners"], np.int32)
         at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
         hit = keys[at] == key if len(keys) else np.zeros(len(key), bool)
