@@ -12,7 +12,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from clicktally.llm import collocations, ranked_search, token_files
-from pyspark.sql import functions as F
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 #: Extra columns that share names with columns the operators use inside.
