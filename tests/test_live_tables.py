@@ -69,7 +69,7 @@ def test_any_statement_runs_once_per_micro_batch(spark, sent, scratch):
 
 
 def forget_last_commit(checkpoint: str) -> None:
-    """As if the job had died after writing a micro-batch and before noting it: its commit file is emptied of its place."""
+    """As if the job had died after writing its last micro-batch and before noting that: removes the test's own commit file."""
     folder = os.path.join(checkpoint.removeprefix("file:"), "commits")
     last = max((n for n in os.listdir(folder) if n.isdigit()), key=int)
     for name in (last, f".{last}.crc"):
