@@ -212,8 +212,9 @@ def terms_of(level: DataFrame) -> DataFrame:
     )
 
 
-ASKED = "part int, rows binary, keys binary, owners binary, doc_ids array<bigint>, sums binary"
-ANSWER = pa.schema([("block", pa.int64()), ("rows", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sums", pa.binary())])
+#: ``owners`` are places of texts in their block of ``size`` texts, in the smallest type that numbers these.
+ASKED = "part int, block long, size int, keys binary, owners binary, doc_ids array<bigint>, sums binary"
+ANSWER = pa.schema([("block", pa.int64()), ("owners", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sums", pa.binary())])
 FOUND = "doc_id long, n_tokens long, n_known long, counts double, ratios double"
 
 
@@ -225,13 +226,13 @@ def _ask(held: pa.Table, termed: Filter, parts: int):
     closed = np.append(keys, 0)
     known, count, ratio = np.append(known, False), np.append(np.where(known, count, 0.0), 0.0), np.append(ratio, 0.0)
     names = [column.split()[0] for column in ASKED.split(", ")]
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
+    kinds = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in pieces(batch["text"], ASK_BYTES):
-                rows, doc_ids = batch["row"].slice(done, len(texts)).to_numpy(), batch["doc_id"].slice(done, len(texts))
+                block, doc_ids = batch["row"][done].as_py(), batch["doc_id"].slice(done, len(texts))
                 done += len(texts)
                 text = Phrases(texts)
                 of, inner, found = np.repeat(np.arange(len(texts), dtype=np.int32), text.sizes), text.inner, np.zeros((4, len(texts)))
@@ -255,11 +256,11 @@ def _ask(held: pa.Table, termed: Filter, parts: int):
                 key, owner = key[at == len(keys)], owner[at == len(keys)]
                 part = of_key(key, parts)
                 order = np.argsort(part, kind="stable")
-                key, owner, edges = key[order], owner[order], np.searchsorted(part[order], np.arange(parts + 1)).tolist()
+                key, owner, edges = key[order], owner[order].astype(np.min_scalar_type(len(texts))), np.searchsorted(part[order], np.arange(parts + 1)).tolist()
                 # The sums of the texts travel with one of the parts.
-                with_sums = int(rows[0]) % parts
+                with_sums = block % parts
                 sent = [
-                    (p, rows.tobytes(), key[a:b].tobytes(), owner[a:b].tobytes(), *((doc_ids.to_pylist(), found.tobytes()) if p == with_sums else (None, None)))
+                    (p, block, len(texts), key[a:b].tobytes(), owner[a:b].tobytes(), *((doc_ids.to_pylist(), found.tobytes()) if p == with_sums else (None, None)))
                     for p, (a, b) in enumerate(zip(edges, edges[1:]))
                     if a < b or p == with_sums
                 ]
@@ -275,28 +276,29 @@ def _answer(terms: pa.Table, asked: pa.Table) -> pa.Table:
     found = []
     for i in range(len(asked)):  # one at a time: all of them together are large
         request = asked.slice(i, 1).to_pylist()[0]
-        rows, key, owner = np.frombuffer(request["rows"], np.int64), np.frombuffer(request["keys"], np.int64), np.frombuffer(request["owners"], np.int32)
+        size, key = request["size"], np.frombuffer(request["keys"], np.int64)
+        owner = np.frombuffer(request["owners"], np.min_scalar_type(size))
         at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
         hit = keys[at] == key if len(keys) else np.zeros(len(key), bool)
         at, owner = at[hit], owner[hit]
         known = ~np.isnan(count[at])
-        sums = np.zeros((4, len(rows)))
-        sums[1:] = [np.bincount(owner, term, len(rows)) for term in (known, np.where(known, count[at], 0.0), ratio[at])]
-        use = np.bincount(owner, minlength=len(rows)) > 0
+        sums = np.zeros((4, size))
+        sums[1:] = [np.bincount(owner, term, size) for term in (known, np.where(known, count[at], 0.0), ratio[at])]
+        use = np.bincount(owner, minlength=size) > 0
         if request["sums"] is not None:
-            sums, use = sums + np.frombuffer(request["sums"]).reshape(4, -1), np.ones(len(rows), bool)
+            sums, use = sums + np.frombuffer(request["sums"]).reshape(4, -1), np.ones(size, bool)
         if use.any():
-            found.append({"block": int(rows[0]), "rows": rows[use].tobytes(), "doc_ids": request["doc_ids"], "sums": sums[:, use].tobytes()})
+            found.append({"block": request["block"], "owners": np.flatnonzero(use).astype(np.int32).tobytes(), "doc_ids": request["doc_ids"], "sums": sums[:, use].tobytes()})
     return pa.Table.from_pylist(found, ANSWER)
 
 
 def _add(answers: pa.Table) -> pa.Table:
     """The sums over all parts, for each text of a block."""
     answers = answers.to_pylist()
-    rows, of = np.unique(np.concatenate([np.frombuffer(a["rows"], np.int64) for a in answers]), return_inverse=True)
+    doc_ids = next(a["doc_ids"] for a in answers if a["doc_ids"] is not None)
+    owner = np.concatenate([np.frombuffer(a["owners"], np.int32) for a in answers])
     sums = np.concatenate([np.frombuffer(a["sums"]).reshape(4, -1) for a in answers], axis=1)
-    tokens, known, counts, ratios = (np.bincount(of, column, len(rows)) for column in sums)
-    doc_ids = next(a["doc_ids"] for a in answers if a["doc_ids"] is not None)  # in the order of the rows
+    tokens, known, counts, ratios = (np.bincount(owner, column, len(doc_ids)) for column in sums)
     columns = [pa.array(doc_ids, pa.int64()), *map(pa.array, (tokens.astype(np.int64), known.astype(np.int64), counts, ratios))]
     return pa.Table.from_arrays(columns, [c.split()[0] for c in FOUND.split(", ")])
 
@@ -320,7 +322,7 @@ def scores(texts: DataFrame, trains: Column) -> DataFrame:
     # The same part of the keys as ``of_key`` gives.
     part = F.shiftright(F.shiftrightunsigned("key", 32) * parts, 32).cast("int")
     by_part = others.select("key", "count", "ratio", part.alias("part")).groupBy("part")
-    answers = by_part.cogroup(rows.mapInArrow(ask, ASKED).groupBy("part")).applyInArrow(_answer, "block long, rows binary, doc_ids array<bigint>, sums binary")
+    answers = by_part.cogroup(rows.mapInArrow(ask, ASKED).groupBy("part")).applyInArrow(_answer, "block long, owners binary, doc_ids array<bigint>, sums binary")
     per_row = answers.groupBy("block").applyInArrow(_add, FOUND)
     base = F.col("counts") - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return per_row.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("ratios")).alias("score"))
