@@ -15,6 +15,9 @@ captures with equal payloads the first is a ``response`` and the others are
 Defined cases: a line that is no header is skipped; a record that is cut
 short keeps what is there and is marked ``WARC-Truncated``; content without
 an HTTP header is a ``resource``; an empty payload is a payload like others.
+Of a capture's date the digits that are there count, and without a year the
+date of its archive.  A WARC record of unknown length ends before the next one.
+Damaged parts of a compressed file are passed over.
 
 Archives may be compressed by gzip, whole or record by record.  A file is read
 whole by one task, so files should stay well below an executor's memory.
@@ -23,10 +26,9 @@ whole by one task, so files should stay well below an executor's memory.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-import io
 import re
+import zlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -38,9 +40,13 @@ from clicktally.workspace import shared_dir
 
 HEADER_FIELDS = {1: 5, 2: 10}
 BATCH_BYTES = 8 << 20
+GZIP = b"\x1f\x8b\x08"
+GZIP_STEP = 64 << 10
 RECORDS_PER_FILE = 2_000
 CAPTURE = "record_id string, uri string, ip string, date string, mime string, http binary, payload binary, payload_bytes long, payload_digest string, truncated boolean"
 RECORD = "record_id string, type string, uri string, date string, refers_to string, http binary, payload binary, payload_bytes long, payload_digest string"
+#: Field of revisit records with the size of the payload that they leave out.
+FULL_LENGTH = "WARC-Full-Payload-Length"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -50,19 +56,29 @@ def digest(payload: bytes) -> str:
 
 
 def unpacked(data: bytes) -> bytes:
-    """The content of a file that may be compressed; of one cut short, what is there."""
-    if not data.startswith(b"\x1f\x8b"):
+    """The content of a file that may be compressed; of one cut short or damaged, what is there."""
+    if not data.startswith(GZIP):
         return data
-    parts = []
-    with gzip.GzipFile(fileobj=io.BytesIO(data)) as file:
+    view, at, parts = memoryview(data), 0, []
+    while (at := data.find(GZIP, at)) >= 0:
+        member, end = zlib.decompressobj(16 + zlib.MAX_WBITS), at
         try:
-            while part := file.read(1 << 20):
-                parts.append(part)
-        except EOFError:
-            pass
+            while not member.eof and end < len(data):
+                parts.append(member.decompress(view[end : end + GZIP_STEP]))
+                end = min(end + GZIP_STEP, len(data))
+            at = end - len(member.unused_data)
+        except zlib.error:
+            at += 1
     return b"".join(parts)
 
 
+def warc_date(digits: bytes, archive: bytes) -> str:
+    """The time that an ARC date of up to 14 digits states, or that of its archive."""
+    known = next((d for d in (re.match(rb"(\d\d)*", text)[0][:14] for text in (digits, archive)) if len(d) >= 4), b"1970")
+    date = (known + b"00000101000000"[len(known) :]).decode()
+    return f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:]}Z"
+
+
 def split_http(content: bytes) -> tuple[bytes, bytes]:
     """The HTTP header with its empty line, and the payload after it."""
     end = content.find(b"\r\n\r\n") if content.startswith(b"HTTP/") else -4
@@ -71,18 +87,19 @@ def split_http(content: bytes) -> tuple[bytes, bytes]:
 
 def arc_captures(data: bytes, name: str) -> Iterator[dict]:
     """The captures of one ARC file, in order."""
-    at, fields = 0, HEADER_FIELDS[1]
+    at, fields, made = 0, HEADER_FIELDS[1], b""
     while at < len(data):
         end = data.find(b"\n", at)
         line = data[at : end if end >= 0 else len(data)].rstrip(b"\r")
         start, at = at, (end + 1 if end >= 0 else len(data))
         if line.startswith(b"filedesc://"):
-            size = int(line.rpartition(b" ")[2])
-            fields = HEADER_FIELDS.get(int(data[at : at + 1] or b"1"), fields)
-            at += size
+            version, size = data[at : at + 1], line.rpartition(b" ")[2]
+            fields = HEADER_FIELDS.get(int(version), fields) if version.isdigit() else fields
+            made = b"".join(line.split(b" ")[2:3])
+            at += int(size) if size.isdigit() else 0  # else its lines are skipped one by one
             continue
         head = line.rsplit(b" ", fields - 1)
-        if len(head) < fields or not head[-1].isdigit() or not re.fullmatch(rb"\d{14}", head[2]):
+        if len(head) < fields or not head[-1].isdigit() or not (head[2].isdigit() or re.match(rb"[A-Za-z][A-Za-z0-9+.-]*:", head[0])):
             continue
         size = int(head[-1])
         http, payload = split_http(data[at : at + size])
@@ -92,7 +109,7 @@ def arc_captures(data: bytes, name: str) -> Iterator[dict]:
             "record_id": f"urn:uuid:{identity[:8]}-{identity[8:12]}-4{identity[13:16]}-8{identity[17:20]}-{identity[20:32]}",
             "uri": uri,
             "ip": ip,
-            "date": f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:]}Z",
+            "date": warc_date(head[2], made),
             "mime": mime,
             "http": http,
             "payload": payload,
@@ -104,7 +121,7 @@ def arc_captures(data: bytes, name: str) -> Iterator[dict]:
 
 
 def warc_records(data: bytes, name: str) -> Iterator[dict]:
-    """The records of one WARC file, in order; ``payload`` is null for revisits."""
+    """The records of one WARC file, in order; ``payload`` is null for revisits, and so is its size where nothing states it."""
     at = 0
     while (at := data.find(b"WARC/", at)) >= 0:
         end = data.find(b"\r\n\r\n", at)
@@ -112,11 +129,15 @@ def warc_records(data: bytes, name: str) -> Iterator[dict]:
             return
         lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
         head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        size = int(head.get("content-length", 0))
+        length = head.get("content-length", "")
+        if re.fullmatch("[0-9]+", length):
+            size = int(length)
+        else:
+            size = (data.find(b"\r\n\r\nWARC/", end + 4) % (len(data) + 1)) - end - 4  # -1, not found, is the end of the file
         http, payload = split_http(data[end + 4 : end + 4 + size])
         at = end + 4 + size
         revisit = head.get("warc-type") == "revisit"
-        declared = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+        full = re.fullmatch("[0-9]+", head.get(FULL_LENGTH.lower(), "")) or re.search(rb"(?i)(?<=\r\ncontent-length:) *\d+", http)
         yield {
             "record_id": head.get("warc-record-id", "").strip("<>"),
             "type": head.get("warc-type"),
@@ -125,7 +146,7 @@ def warc_records(data: bytes, name: str) -> Iterator[dict]:
             "refers_to": head["warc-refers-to"].strip("<>") if "warc-refers-to" in head else None,
             "http": http,
             "payload": None if revisit else payload,
-            "payload_bytes": int(declared[1]) if revisit and declared else len(payload),
+            "payload_bytes": (int(full[0]) if full else None) if revisit else len(payload),
             "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") if revisit else digest(payload),
         }
 
@@ -196,6 +217,7 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, first_by: Column
             again,
             F.concat(
                 F.lit(f"WARC-Profile: {PROFILE}\r\n"),
+                line(FULL_LENGTH, F.col("payload_bytes").cast("string")),
                 line("WARC-Refers-To", quoted(F.col("first.record_id"))),
                 line("WARC-Refers-To-Target-URI", F.col("first.uri")),
                 line("WARC-Refers-To-Date", F.col("first.date")),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 from clicktally.llm import chat, web_archive
@@ -58,3 +59,32 @@ def test_archives_convert_and_read_back(spark, scratch):
         assert (r["payload_digest"], r["payload_bytes"], r["date"]) == tuple(captures[uri][c] for c in ("payload_digest", "payload_bytes", "date"))
         assert r["type"] == "revisit" or r["payload"] == captures[uri]["payload"]
     assert [u for u, c in captures.items() if c["truncated"]] == ["http://a/cut"]
+
+
+def test_damaged_archives_keep_their_other_records():
+    # Headers and files corrupted on purpose for the test.
+    record = lambda uri, date, body: b"%s 1.2.3.4 %s text/html %d\n%s\n" % (uri, date, len(body), body)
+    arc = b"filedesc://a.arc 0.0.0.0 20010203040506 text/plain\nx 0 Made\n\n"
+    arc += record(b"http://a/0", b"200102030405", b"short date") + record(b"http://a/1", b"-", b"no date") + record(b"http://a/2", b"20020203040506", b"good")
+    found = [(c["uri"][9:], c["date"], c["payload"]) for c in web_archive.arc_captures(arc, "a")]
+    assert found == [("0", "2001-02-03T04:05:00Z", b"short date"), ("1", "2001-02-03T04:05:06Z", b"no date"), ("2", "2002-02-03T04:05:06Z", b"good")]
+
+    warc = b"".join(b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %s\r\n\r\n%s\r\n\r\n" % r for r in [(b"many", b"a\r\n\r\nb"), (b"4", b"good"), (b"", b"last")])
+    assert [r["payload"] for r in web_archive.warc_records(warc, "w")] == [b"a\r\n\r\nb", b"good", b"last\r\n\r\n"]
+
+    parts = [os.urandom(100_000), b"b" * 300_000, b""]
+    packed = [gzip.compress(part) for part in parts]
+    assert web_archive.unpacked(b"".join(packed) + b"trailing bytes") == b"".join(parts)
+    assert web_archive.unpacked(packed[1] + packed[1][:5] + b"damaged" + packed[2] + packed[1]) == parts[1] * 2
+    assert web_archive.unpacked(packed[0][:90_000]) == parts[0][: len(web_archive.unpacked(packed[0][:90_000]))] != b""
+
+
+def test_size_of_a_revisit_needs_no_http_length(spark, scratch):
+    body = b"HTTP/1.1 200 OK\r\n\r\nsame"
+    arc = b"filedesc://a.arc 0.0.0.0 20010203040506 text/plain 2\n1\n"
+    for i in range(2):
+        arc += b"\nhttp://a/%d 1.2.3.4 2001020304050%d text/html %d\n" % (i, i, len(body)) + body
+    spark.createDataFrame([(arc.decode(),)], "value string").write.text(os.path.join(scratch, "arc"))
+    web_archive.convert(spark, os.path.join(scratch, "arc"), os.path.join(scratch, "warc"))
+    found = web_archive.read_warc(spark, os.path.join(scratch, "warc")).collect()
+    assert sorted((r["type"], r["payload_bytes"]) for r in found) == [("response", 4), ("revisit", 4)]
