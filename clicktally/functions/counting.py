@@ -33,11 +33,19 @@ def count_names() -> list[str]:
     return [name for name, _ in COUNT_COLUMNS]
 
 
-def floored(timestamp: Column, unit_ms: int) -> Column:
-    """An epoch-ms time floored to a multiple of ``unit_ms``; times within the first unit of all count to the next."""
+def floored(timestamp: Column, unit_ms: int, start_ms: int = 0) -> Column:
+    """Start of the unit of an epoch-ms time; one unit starts at ``start_ms``, less than a unit after 1970.
+
+    Times within the first unit of all count to the next.
+    """
     first = F.lit(-(1 << 63) + unit_ms)
     inside = F.when(timestamp < first, first).otherwise(timestamp)
-    return inside - F.pmod(inside, F.lit(unit_ms))
+    return inside - F.pmod(F.pmod(inside, F.lit(unit_ms)) - start_ms, F.lit(unit_ms))
+
+
+def utc_week(timestamp: Column) -> Column:
+    """Start of the week, Monday at 00:00 UTC, of an epoch-ms time."""
+    return floored(timestamp, 7 * DAY_MS, 4 * DAY_MS)
 
 
 def utc_day(timestamp: Column) -> Column:

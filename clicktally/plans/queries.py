@@ -20,7 +20,7 @@ from py4j.protocol import Py4JJavaError
 
 from clicktally.functions import json_codec
 from clicktally.functions.counting import count_names
-from clicktally.operators import counts, generate, messages, reports, visits
+from clicktally.operators import counts, generate, messages, products, reports, visits
 from clicktally.plans import batch_jobs
 from clicktally.schema import COUNTS_SCHEMA, EVENT_FIELDS, MESSAGE_SCHEMA
 from clicktally.sinks import external_store, serving_table
@@ -45,6 +45,7 @@ RESTAMP_CLOCK_MS = 1_772_323_200_000
 HISTORY_PRODUCT = "Kestrel Provisions"
 LOOKUP_PRODUCTS = ["Kestrel Provisions", "Fen, Hollow & Co", "O'Leary's Larder", "Café Noé", "No Such Brand", "Kestrel Provisions"]
 MERGE_CUTOFF_MS = 1_771_113_600_000  # 15 February 2026, 00:00 UTC
+FORECAST_FROM_MS = 1_771_718_400_000  # 22 February 2026, 00:00 UTC
 
 
 # ---------------------------------------------------------------- inputs
@@ -148,6 +149,31 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.abandoned_carts(_good(spark, data_dir))
 
 
+def referrer_purchase_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which traffic sources bring buyers: visits and purchases by the referrer that started the visit."""
+    return visits.referrer_credit(_good(spark, data_dir))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How visitors enter the site, move between its pages and leave."""
+    return visits.page_transitions(_good(spark, data_dir))
+
+
+def visitor_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each week's new visitors that returns in every later week."""
+    return visits.retention_by_week(_good(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten suggestions for the page of each product: what most of its buyers also bought."""
+    return products.bought_together(_good(spark, data_dir))
+
+
+def product_purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases to expect of each product in the coming week, to plan stock."""
+    return products.purchase_forecast(_good(spark, data_dir), FORECAST_FROM_MS)
+
+
 def activity_by_product_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.activity_by_product_per_day(_good(spark, data_dir))
 

@@ -463,18 +463,66 @@ FROM t
 """
 
 # A visit begins where no event lies in the 30 minutes before.
-VISITOR_SESSIONS = f"""WITH {LOG_PARSE},
+_VISITS = """
 marked AS (
   SELECT *, COALESCE("timestamp" - lag("timestamp") OVER w > 1800000, true) AS begins
   FROM good WHERE visitor IS NOT NULL WINDOW w AS (PARTITION BY visitor ORDER BY "timestamp")
 ),
 numbered AS (
   SELECT *, SUM(CAST(begins AS INTEGER)) OVER (PARTITION BY visitor ORDER BY "timestamp") AS visit FROM marked
-)
+)"""
+
+VISITOR_SESSIONS = f"""WITH {LOG_PARSE}, {_VISITS}
 SELECT visitor, MIN("timestamp") AS session_start, MAX("timestamp") AS session_end, CAST(COUNT(*) AS BIGINT) AS events, {_COUNTS}
 FROM numbered GROUP BY visitor, visit
 """
 
+REFERRER_PURCHASE_CREDIT = f"""WITH {LOG_PARSE}, {_VISITS},
+visits AS (
+  SELECT COUNT(*) FILTER (action = 'purchase') AS bought,
+    first(referrer ORDER BY "timestamp", referrer NULLS LAST) AS referrer
+  FROM numbered GROUP BY visitor, visit
+)
+SELECT referrer, CAST(COUNT(*) AS BIGINT) AS visits, CAST(COUNT(*) FILTER (bought > 0) AS BIGINT) AS buying_visits,
+  CAST(SUM(bought) AS BIGINT) AS purchases, COUNT(*) FILTER (bought > 0) / COUNT(*) AS purchase_rate
+FROM visits GROUP BY referrer
+"""
+
+PAGE_TRANSITIONS = f"""WITH {LOG_PARSE}, {_VISITS},
+steps AS (
+  SELECT page, lag(page) OVER w AS before, lead(page) OVER w AS after
+  FROM numbered WHERE page IS NOT NULL WINDOW w AS (PARTITION BY visitor, visit ORDER BY "timestamp", page)
+),
+moves AS (
+  SELECT before AS from_page, page AS to_page FROM steps WHERE before IS DISTINCT FROM page
+  UNION ALL
+  SELECT page, NULL FROM steps WHERE after IS NULL
+)
+SELECT from_page, to_page, CAST(COUNT(*) AS BIGINT) AS moves FROM moves GROUP BY ALL
+"""
+
+# 5 January 1970 was a Monday.
+VISITOR_RETENTION_BY_WEEK = f"""WITH {LOG_PARSE},
+weeks AS (
+  SELECT DISTINCT visitor, CAST(floor(("timestamp" - 345600000) / 604800000) AS BIGINT) AS week FROM good WHERE visitor IS NOT NULL
+),
+firsts AS (SELECT visitor, MIN(week) AS cohort FROM weeks GROUP BY visitor),
+sizes AS (SELECT cohort, COUNT(*) AS n FROM firsts GROUP BY cohort)
+SELECT cohort * 604800000 + 345600000 AS cohort_week, week - cohort AS weeks_later, CAST(n AS BIGINT) AS cohort_size,
+  CAST(COUNT(*) AS BIGINT) AS active_visitors, COUNT(*) / n AS retention
+FROM weeks JOIN firsts USING (visitor) JOIN sizes USING (cohort) GROUP BY cohort, week, n
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""WITH {LOG_PARSE},
+bought AS (SELECT DISTINCT visitor, product FROM good WHERE action = 'purchase' AND visitor IS NOT NULL AND product IS NOT NULL),
+pairs AS (
+  SELECT a.product, b.product AS other_product, CAST(COUNT(*) AS BIGINT) AS shared_buyers
+  FROM bought a JOIN bought b ON a.visitor = b.visitor AND a.product <> b.product GROUP BY ALL
+)
+SELECT product, CAST(row_number() OVER (PARTITION BY product ORDER BY shared_buyers DESC, other_product) AS INTEGER) AS rank, other_product, shared_buyers
+FROM pairs QUALIFY rank <= 10
+"""
+
 ABANDONED_CARTS = f"""WITH {LOG_PARSE},
 carts AS (
   SELECT visitor, product, MAX("timestamp") AS last_cart FROM good
@@ -580,6 +628,10 @@ ALL: dict[str, str] = {
     "quarantine_replay": QUARANTINE_REPLAY,
     "trending_products_by_hour": TRENDING_PRODUCTS_BY_HOUR,
     "visitor_sessions": VISITOR_SESSIONS,
+    "referrer_purchase_credit": REFERRER_PURCHASE_CREDIT,
+    "page_transitions": PAGE_TRANSITIONS,
+    "visitor_retention_by_week": VISITOR_RETENTION_BY_WEEK,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "merged_product_totals": MERGED_PRODUCT_TOTALS,
     "abandoned_carts": ABANDONED_CARTS,
     "serving_table_lookup_many": SERVING_TABLE_LOOKUP_MANY,

@@ -21,6 +21,10 @@ def test_query_matches_reference_sql(spark, small_dir, name):
 
 
 ODD_NAMES = [
+    "referrer_purchase_credit",
+    "page_transitions",
+    "visitor_retention_by_week",
+    "products_bought_together",
     "activity_by_product",
     "csv_line_quarantine",
     "log_file_summary",
