@@ -45,8 +45,8 @@ DISCOUNT = 0.75
 FILTER_BITS = 27
 FLUSH_KEYS = 2_000_000
 #: Text bytes behind a part of the keys, which one task sums up.
-PART_BYTES = 16 << 20
-#: Text bytes scored at a time, beside the terms that a task holds.
+PART_BYTES = 8 << 20
+#: Text bytes split into words at a time, beside what a task holds.
 ASK_BYTES = 1 << 20
 
 
@@ -118,7 +118,7 @@ def counted(texts: DataFrame, names: tuple[str, ...], keys: Callable[[Phrases],
 
         size = 0
         for batch in batches:
-            for part in pieces(batch["text"]):
+            for part in pieces(batch["text"], ASK_BYTES):
                 for new, found in zip(held, keys(Phrases(part))):
                     new.append(found)
                     size += len(found[0])
