@@ -2,7 +2,7 @@
 
 Every stage reads what its predecessor wrote, and works on all of it:
 
-1. ``language`` drops texts in no known language and fills in missing languages;
+1. ``language`` drops texts without a letter, which are in no language, and fills in missing languages;
 2. ``near_duplicates`` keeps one document of each group of near copies;
 3. ``benchmark`` drops documents that hold a benchmark item;
 4. ``personal_data`` replaces personal data by placeholders;
@@ -20,7 +20,7 @@ from clicktally.workspace import fresh_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that ``lang`` names; a null ``lang`` is filled in."""
+    """Documents whose text has letters; a null ``lang`` becomes the likeliest of those that ``lang`` names."""
     detect = language.detected(language.train(language.training_windows(docs)))
     found = docs.withColumn("_found", detect(F.col("text"))).where(F.col("_found.lang") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "_found.lang")).select(docs.columns)
