@@ -62,3 +62,11 @@ def test_change_report(spark):
     new = rows(spark, [("A", 1, 1, 1, 1), ("B", 1, 1, 1, None), ("C", 1, 2, 1, 1), ("E", 1, 0, 0, 0)])
     got = {r.product: r.status for r in serving_table.change_report(old, new).collect()}
     assert got == {"A": "unchanged", "B": "replaced", "C": "replaced", "D": "kept", "E": "added"}
+
+
+def test_upsert_lists_only_the_days_it_writes(spark, scratch):
+    day = 86_400_000
+    serving_table.create(spark, scratch, rows(spark, [("A", d * day, 1, 0, 0) for d in range(5)]), n_buckets=1)
+    write = serving_table._with_partitions(rows(spark, [("A", 2 * day, 9, 0, 0), ("A", 7 * day, 1, 0, 0)]), 1, True)
+    files = serving_table._touched_partitions(spark, scratch, write, True).inputFiles()
+    assert files and all(f"/day={2 * day}/" in name for name in files)
