@@ -207,20 +207,25 @@ def upsert(
     rows: DataFrame,
     key: tuple[str, ...] = ("product", "timestamp"),
     replace_by: tuple[str, ...] | None = None,
+    staged: bool = False,
 ) -> None:
     """Writes ``rows`` into the table, replacing rows that share a key.
 
     ``replace_by`` names the columns that decide which old rows a new row
     replaces (default: ``key``).  A stream table keyed by product uses
-    ``("product",)`` so that a product never keeps an older row.
+    ``("product",)`` so that a product never keeps an older row.  ``staged``
+    says that ``rows`` are read from files that the caller has written for
+    this upsert, so that they need no staging here.
     """
     replace_by = replace_by or key
     n_buckets, by_day = _layout(spark, path)
     parts, schema = _partition_columns(by_day), _table_schema(by_day)
     with working_dir(spark, "upsert") as work:
-        # Materialise the batch once; validation and the merge both read it.
-        _with_partitions(rows, n_buckets, by_day).write.parquet(f"{work}/new")
-        new = spark.read.schema(schema).parquet(f"{work}/new")
+        new = _with_partitions(rows, n_buckets, by_day)
+        if not staged:
+            # Materialise the batch once; validation and the merge both read it.
+            new.write.parquet(f"{work}/new")
+            new = spark.read.schema(schema).parquet(f"{work}/new")
         if not validate_keys(new, key, never_null=("product", "timestamp")):
             return
         old = _touched_partitions(spark, path, new, by_day)

@@ -153,3 +153,24 @@ def test_resample_stream_emits_population_rows(spark):
     pop = {tuple(r)[1:] for r in population.collect()}
     assert all(tuple(r)[2:] in pop for r in rows)
     assert len({r.seq for r in rows}) == len(rows)
+
+
+def test_log_counts_keep_their_state_on_disk_across_restarts(spark):
+    landing, table, checkpoint, bad = (fresh_dir(spark, x) for x in ("landing", "table", "ck", "bad"))
+    serving_table.create(spark, table, spark.createDataFrame([("Bolt", 5, 7, None, 0)], serving_table.COUNTS_SCHEMA))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    # Made-up log lines; the last of them has too few fields.
+    lines = ["1000,R,page_view, ,V,P,Acme,", "1000,R,purchase, ,V,P,Acme,", "2000,R,page_view, ,V,P,,", "1000,R"]
+    for expected in ([("Acme", 1000, 1, 0, 1)], [("Acme", 1000, 2, 0, 2)]):
+        spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("append").text(landing)
+        run = jobs.start_log_counts_job(
+            jobs.stream_log_files(spark, landing), table, checkpoint, bad, {"availableNow": True}, expected_lines=2_600_000
+        )
+        run.wait()
+        assert _table(spark, table) == [*expected, ("Bolt", 5, 7, None, 0)]
+        state = run.totals.lastProgress["stateOperators"][0]
+        assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+        assert state["numShufflePartitions"] == 6
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != jobs.ROCKSDB
+    assert [r["reason"] for r in spark.read.parquet(f"{bad}/lines").collect()] == ["field_count"] * 2
